@@ -243,3 +243,157 @@ def add_game_batch(games: DataFrame, registrations: DataFrame, batch: DataFrame,
         "rankings": rankings.unionByName(snapshot),
         "players": synced.drop("synced"),
     }
+
+
+# Reference SQL (DuckDB dialect) over the loaded tables, for the change
+# batches as the jobs read them: the feeds received before 2025-01-01 are
+# the state and the rest is the batch, where a job says so.
+SEED_TOURNAMENT_SQL = """
+SELECT CAST(30 AS BIGINT) AS tournament_id, player_id, CAST(NULL AS DATE) AS registration_date,
+       CAST(ROW_NUMBER() OVER (ORDER BY rating DESC NULLS LAST, player_id) AS INTEGER) AS seed,
+       0 AS bye, TRUE AS fee_paid
+FROM (SELECT * FROM players ORDER BY rating DESC NULLS LAST, player_id LIMIT 8)
+"""
+
+ADD_PLAYERS_SQL = """
+SELECT signup_id, player_id,
+  CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason
+FROM (SELECT s.signup_id, s.player_id,
+        CASE WHEN s.name IS NULL THEN 'null_name'
+             WHEN s.player_id IN (SELECT player_id FROM players) THEN 'duplicate_id'
+             WHEN EXISTS (SELECT 1 FROM player_signups e WHERE e.player_id = s.player_id
+                          AND e.name IS NOT NULL
+                          AND (e.submitted_at, e.signup_id) < (s.submitted_at, s.signup_id))
+               THEN 'duplicate_id' END AS reason
+      FROM player_signups s)
+"""
+
+ADD_TOURNAMENTS_SQL = """
+SELECT line_id, tournament_id,
+  CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason
+FROM (SELECT b.line_id, b.tournament_id,
+        CASE WHEN b.tournament_id IN (
+                SELECT tournament_id FROM tournament_lists
+                WHERE received_at < TIMESTAMP '2025-01-01 00:00:00')
+               OR EXISTS (SELECT 1 FROM tournament_lists e
+                          WHERE e.received_at >= TIMESTAMP '2025-01-01 00:00:00'
+                            AND e.tournament_id = b.tournament_id
+                            AND (e.received_at, e.line_id) < (b.received_at, b.line_id))
+             THEN 'duplicate_id' END AS reason
+      FROM (SELECT DISTINCT * FROM tournament_lists
+            WHERE received_at >= TIMESTAMP '2025-01-01 00:00:00') b)
+"""
+
+ADJUST_RATINGS_SQL = """
+SELECT p.player_id,
+  CAST(p.rating + COALESCE((SELECT SUM(delta) FROM rating_adjustments a
+                            WHERE a.player_id = p.player_id), 0) AS INTEGER) AS rating
+FROM players p
+"""
+
+REMOVE_REGISTRATIONS_SQL = """
+SELECT * FROM registrations r
+WHERE NOT EXISTS (SELECT 1 FROM removal_requests q WHERE q.entity = 'registration'
+                  AND q.tournament_id = r.tournament_id AND q.player_id = r.player_id)
+"""
+
+PURGE_ORPHAN_PLAYERS_SQL = """
+SELECT * FROM players p
+WHERE NOT EXISTS (SELECT 1 FROM rankings r WHERE r.player_id = p.player_id)
+  AND NOT EXISTS (SELECT 1 FROM games g WHERE g.white_id = p.player_id OR g.black_id = p.player_id)
+"""
+
+DELETE_TOURNAMENTS_AUDITED_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY first_requested, tournament_id) AS BIGINT) AS id,
+       'tournament' AS entity, tournament_id AS entity_id,
+       TIMESTAMP '2025-05-01 00:00:00' AS deleted_at
+FROM (SELECT tournament_id, MIN(requested_at) AS first_requested FROM removal_requests
+      WHERE entity = 'tournament' AND tournament_id IN (SELECT tournament_id FROM tournaments)
+      GROUP BY tournament_id)
+"""
+
+CASCADE_DELETE_SQL = """
+SELECT 'tournaments' AS table_name, (SELECT COUNT(*) FROM tournaments) AS rows_before,
+  (SELECT COUNT(*) FROM tournaments WHERE tournament_id IN (SELECT tournament_id FROM removal_requests
+     WHERE entity = 'tournament')) AS rows_removed,
+  (SELECT COUNT(*) FROM tournaments WHERE tournament_id NOT IN (SELECT tournament_id FROM removal_requests
+     WHERE entity = 'tournament')) AS rows_after
+UNION ALL
+SELECT 'registrations', (SELECT COUNT(*) FROM registrations),
+  (SELECT COUNT(*) FROM registrations WHERE tournament_id IN (SELECT tournament_id FROM tournaments
+     WHERE tournament_id IN (SELECT tournament_id FROM removal_requests WHERE entity = 'tournament'))),
+  (SELECT COUNT(*) FROM registrations WHERE tournament_id NOT IN (SELECT tournament_id FROM tournaments
+     WHERE tournament_id IN (SELECT tournament_id FROM removal_requests WHERE entity = 'tournament')))
+UNION ALL
+SELECT 'games', (SELECT COUNT(*) FROM games),
+  (SELECT COUNT(*) FROM games WHERE tournament_id IN (SELECT tournament_id FROM tournaments
+     WHERE tournament_id IN (SELECT tournament_id FROM removal_requests WHERE entity = 'tournament'))),
+  (SELECT COUNT(*) FROM games WHERE tournament_id NOT IN (SELECT tournament_id FROM tournaments
+     WHERE tournament_id IN (SELECT tournament_id FROM removal_requests WHERE entity = 'tournament')))
+"""
+
+RATING_SYNC_SQL = """
+SELECT * FROM (WITH rows AS (
+  SELECT player_id, elo_standard AS rating, year(list_date) * 12 + month(list_date) AS period,
+         received_at, line_id
+  FROM rating_lists WHERE player_id IN (SELECT player_id FROM players)),
+latest AS (SELECT player_id, MAX(period) AS period FROM rows GROUP BY player_id),
+pick AS (
+  SELECT n.player_id, n.rating,
+         ROW_NUMBER() OVER (PARTITION BY n.player_id ORDER BY n.received_at DESC, n.line_id DESC) AS rn
+  FROM rows n JOIN latest l ON l.player_id = n.player_id AND l.period = n.period
+  WHERE n.received_at >= TIMESTAMP '2025-01-01 00:00:00')
+SELECT p.player_id, CASE WHEN k.player_id IS NULL THEN p.rating ELSE k.rating END AS rating,
+       k.player_id IS NOT NULL AS synced
+FROM players p LEFT JOIN (SELECT * FROM pick WHERE rn = 1) k ON k.player_id = p.player_id)
+"""
+
+BULK_LOAD_SQL = """
+SELECT 'players' AS table_name, COUNT(*) AS row_count FROM players
+UNION ALL SELECT 'rankings', COUNT(*) FROM rankings
+UNION ALL SELECT 'tournaments', COUNT(*) FROM tournaments
+UNION ALL SELECT 'registrations', COUNT(*) FROM registrations
+UNION ALL SELECT 'games', COUNT(*) FROM games
+"""
+
+
+def _add_game_batch_sql() -> str:
+    from rookery.plans.loading import GAMES_SQL
+    state_games = GAMES_SQL.replace("game_lists", "early_game_lists")
+    return """
+SELECT * FROM (WITH early_game_lists AS (
+  SELECT * FROM game_lists WHERE received_at < TIMESTAMP '2025-01-01 00:00:00'),
+state AS (""" + state_games + """),
+batch AS (SELECT DISTINCT * FROM game_lists WHERE received_at >= TIMESTAMP '2025-01-01 00:00:00'),
+regs AS (SELECT DISTINCT tournament_id, player_id FROM registrations),
+judged AS (
+  SELECT b.line_id, b.game_id, b.received_at,
+    CASE WHEN b.white_id = b.black_id THEN 'self_pairing'
+         WHEN b.white_id IS NULL OR b.black_id IS NULL
+           OR NOT EXISTS (SELECT 1 FROM regs r WHERE r.tournament_id = b.tournament_id
+                          AND r.player_id = b.white_id)
+           OR NOT EXISTS (SELECT 1 FROM regs r WHERE r.tournament_id = b.tournament_id
+                          AND r.player_id = b.black_id) THEN 'not_registered' END AS pre
+  FROM batch b),
+decided AS (
+  SELECT j.*,
+    CASE WHEN pre IS NOT NULL THEN pre
+         WHEN j.game_id IS NOT NULL AND (j.game_id IN (SELECT game_id FROM state)
+           OR EXISTS (SELECT 1 FROM judged e WHERE e.pre IS NULL AND e.game_id = j.game_id
+                      AND (e.received_at, e.line_id) < (j.received_at, j.line_id)))
+           THEN 'duplicate_id' END AS reason
+  FROM judged j),
+top_id AS (
+  SELECT MAX(game_id) AS m FROM (SELECT game_id FROM state
+                                 UNION ALL SELECT game_id FROM decided WHERE reason IS NULL))
+SELECT line_id,
+  CASE WHEN reason IS NULL AND game_id IS NULL
+       THEN (SELECT m FROM top_id) + ROW_NUMBER() OVER (
+              PARTITION BY reason IS NULL AND game_id IS NULL ORDER BY received_at, line_id)
+       ELSE game_id END AS game_id,
+  CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason
+FROM decided)
+"""
+
+
+ADD_GAME_BATCH_SQL = _add_game_batch_sql()
