@@ -20,11 +20,12 @@ from rookery.plans import integrity as ig
 from rookery.plans import leaderboards as lb
 from rookery.plans import loading
 from rookery.plans import maintenance as mt
+from rookery.plans import outcome, pools, sketches, strength
 from rookery.plans import reports as rp
 from rookery.plans import stats as st
 from rookery.plans.views import register_views as _register_views
 from rookery.schemas import DELETIONS_LOG, TABLES
-from rookery.session import warehouse_dir
+from rookery.session import new_run_location, warehouse_dir
 from rookery.sources.feeds import read_feed
 from rookery.sources.tables import publish_tables
 
@@ -430,3 +431,30 @@ def add_game_batch(spark, feed_dir, cutoff=CUTOFF, as_of=AS_OF):
                                batch, players, rankings, as_of)
     version = _publish(spark, "add_game_batch", result, RANKINGS_LAYOUT)
     return _read(spark, version, "decisions")
+
+
+# Graph, sketches and models.
+def player_pools(spark, feed_dir):
+    return pools.player_pools(games_table(spark, feed_dir))
+
+
+def approx_distinct_opponents(spark, feed_dir):
+    return sketches.approx_distinct_opponents(appearances_table(spark, feed_dir))
+
+
+def approx_monthly_active(spark, feed_dir):
+    return sketches.approx_monthly_active(appearances_table(spark, feed_dir))
+
+
+def approx_rating_quantiles(spark, feed_dir):
+    return sketches.approx_rating_quantiles(players_table(spark, feed_dir))
+
+
+def strength_fit(spark, feed_dir):
+    return strength.fit_strengths(games_table(spark, feed_dir), players_table(spark, feed_dir))
+
+
+def outcome_model(spark, feed_dir, split_date=CUTOFF):
+    path = new_run_location(warehouse_dir(spark), "outcome_model")
+    return outcome.outcome_model(games_table(spark, feed_dir), players_table(spark, feed_dir),
+                                 split_date, path)
