@@ -28,6 +28,9 @@ from rookery.schemas import DELETIONS_LOG, TABLES
 from rookery.session import new_run_location, warehouse_dir
 from rookery.sources.feeds import read_feed
 from rookery.sources.tables import publish_tables
+from rookery.streaming import games as stream_games
+from rookery.streaming import late_games as stream_late
+from rookery.streaming import ratings as stream_ratings
 
 AS_OF = "2025-05-01"
 CUTOFF = "2025-01-01 00:00:00"
@@ -458,3 +461,48 @@ def outcome_model(spark, feed_dir, split_date=CUTOFF):
     path = new_run_location(warehouse_dir(spark), "outcome_model")
     return outcome.outcome_model(games_table(spark, feed_dir), players_table(spark, feed_dir),
                                  split_date, path)
+
+
+# Streaming jobs: each runs its stream over everything available in the feed
+# (trigger availableNow), with its checkpoint under a fresh run folder, and
+# returns the resulting table.
+def _stream_root(spark, job):
+    return new_run_location(warehouse_dir(spark), job)
+
+
+def _feed_pattern(name):
+    return f"{name}.parquet"
+
+
+def stream_game_ingest(spark, feed_dir):
+    handler = stream_games.run_game_ingest(spark, feed_dir, _stream_root(spark, "stream_game_ingest"),
+                                           _feed_pattern("game_lists"))
+    return handler.games(spark)
+
+
+def stream_live_standings(spark, feed_dir):
+    handler = stream_games.run_game_ingest(spark, feed_dir, _stream_root(spark, "stream_live_standings"),
+                                           _feed_pattern("game_lists"))
+    return handler.standings(spark)
+
+
+def stream_daily_activity(spark, feed_dir):
+    handler = stream_games.run_game_ingest(spark, feed_dir, _stream_root(spark, "stream_daily_activity"),
+                                           _feed_pattern("game_lists"))
+    return handler.activity(spark)
+
+
+def stream_late_games(spark, feed_dir):
+    out = stream_late.run_late_games(spark, feed_dir, _stream_root(spark, "stream_late_games"),
+                                     _feed_pattern("game_lists"))
+    return spark.read.parquet(out)
+
+
+def stream_rating_sync(spark, feed_dir):
+    players = players_table(spark, feed_dir)
+    root = _stream_root(spark, "stream_rating_sync")
+    out = stream_ratings.run_rating_sync(spark, feed_dir, players, root, _feed_pattern("rating_lists"))
+    current = stream_ratings.latest_updates(spark, out)
+    publish_tables(spark, {"players": stream_ratings.players_with_current_ratings(players, current)},
+                   root)
+    return current

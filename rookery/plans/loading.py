@@ -82,7 +82,7 @@ GAME_COLUMNS = ["game_id", "tournament_id", "game_date", "white_id", "black_id",
                 "time_control", "round", "board", "pgn"]
 
 
-def _game_columns(df: DataFrame) -> DataFrame:
+def game_columns(df: DataFrame) -> DataFrame:
     return df.select(
         "game_id", "tournament_id", F.col("played_on").alias("game_date"), "white_id",
         "black_id", normalise_result("result").alias("result"), "time_control", "round",
@@ -110,7 +110,7 @@ def load_games(game_lists: DataFrame) -> DataFrame:
     first = first_per_key(with_id, ["game_id"], [F.col("received_at"), F.col("line_id")])
     largest = game_lists.agg(F.coalesce(F.max("game_id"), F.lit(0)).cast("long")).scalar()
     assigned = assign_missing_game_ids(game_lists.filter(F.col("game_id").isNull()), largest)
-    return _game_columns(first).unionByName(_game_columns(assigned))
+    return game_columns(first).unionByName(game_columns(assigned))
 
 
 # Reference SQL (DuckDB dialect) for the loaded tables, written in the plain
