@@ -1,10 +1,11 @@
 """Materialise an intermediate result once, on shared storage.
 
-Used where two branches of a plan must see exactly the same rows in the
-same partitions. A reliable checkpoint goes to the cluster's shared
-``spark.checkpoint.dir``; without one, the rows are written as a Parquet
-table under the warehouse folder and read back. Either survives the loss of
-executors, unlike a cache.
+Used where two branches of a plan must see exactly the same rows, and in
+iterative jobs to keep each round's plan short. The rows are written as a
+Parquet table in the cluster's shared checkpoint folder (or, without one,
+under the warehouse) and read back: the new plan is a plain file scan that
+no longer refers to the plan that produced it, and the files survive the
+loss of executors, unlike a cache.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from rookery.session import checkpoint_dir, new_run_location, warehouse_dir
 
 def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    path = new_run_location(warehouse_dir(spark), "_intermediate")
+    root = checkpoint_dir(spark) or warehouse_dir(spark)
+    path = new_run_location(root, "_intermediate")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -8,11 +8,13 @@ listed rating, or 1500):
     p = 1 / (1 + 10^((r_black - r_white) / 400)).
 
 The objective is strictly concave, so Newton's method converges to the unique
-maximiser. The Hessian is a weighted graph Laplacian plus a diagonal; each
-Newton system is solved with Jacobi-preconditioned conjugate gradients in
-which every matrix-vector product is one join of the game list with the
-current vector and one grouping by player. Only scalars (step sizes and
-norms) reach the driver.
+maximiser. Its Hessian is a weighted graph Laplacian plus a diagonal, so each
+Newton system is solved inexactly with Jacobi-preconditioned conjugate
+gradients (truncated Newton). A matrix-vector product is one join of the
+per-side game list with the vector on the opponent and one grouping by
+player. The per-side list is materialised once per Newton step and the
+player vector is checkpointed after every product, so plans stay shallow; only scalars
+(step sizes and norms) reach the driver.
 """
 
 from __future__ import annotations
@@ -38,73 +40,80 @@ def used_games(games: DataFrame) -> DataFrame:
             .select("white_id", "black_id", white_score("result").alias("s")))
 
 
-def _sides(df: DataFrame, white_value, black_value, name: str) -> DataFrame:
-    """Per-player sums of a per-game quantity credited to white and to black."""
-    sides = F.array(F.struct(F.col("white_id").alias("player_id"), white_value.alias("v")),
-                    F.struct(F.col("black_id").alias("player_id"), black_value.alias("v")))
-    return df.select(F.inline(sides)).groupBy("player_id").agg(F.sum("v").alias(name))
+def game_sides(used: DataFrame) -> DataFrame:
+    """Each used game from both sides: player_id, opponent_id and the player's score."""
+    sides = F.array(
+        F.struct(F.col("white_id").alias("player_id"), F.col("black_id").alias("opponent_id"),
+                 F.col("s").alias("score")),
+        F.struct(F.col("black_id").alias("player_id"), F.col("white_id").alias("opponent_id"),
+                 (1.0 - F.col("s")).alias("score")))
+    return used.select(F.inline(sides))
 
 
-def _with_values(pairs: DataFrame, vec: DataFrame, col: str) -> DataFrame:
-    w = vec.select(F.col("player_id").alias("white_id"), F.col(col).alias("_vw"))
-    b = vec.select(F.col("player_id").alias("black_id"), F.col(col).alias("_vb"))
-    return pairs.join(w, "white_id").join(b, "black_id")
-
-
-def _dot(df: DataFrame, a: str, b: str) -> float:
-    return df.agg(F.sum(F.col(a) * F.col(b))).first()[0] or 0.0
+def _scalars(df: DataFrame, **exprs) -> dict[str, float]:
+    row = df.agg(*[e.alias(n) for n, e in exprs.items()]).first()
+    return {n: float(row[n] or 0.0) for n in exprs}
 
 
 def fit_strengths(games: DataFrame, players: DataFrame, prior_sd: float = PRIOR_SD,
-                  tol: float = 1e-6, max_newton: int = 30, max_cg: int = 200) -> DataFrame:
-    """player_id, strength and games for every id in a used game."""
-    used = materialize(used_games(games))
+                  tol: float = 1e-4, max_newton: int = 50, max_cg: int = 500,
+                  cg_forcing: float = 0.1) -> DataFrame:
+    """player_id, strength and games for every id in a used game.
+
+    Stops when the largest Newton step is below ``tol`` rating points.
+    """
     lam = 1.0 / (prior_sd * prior_sd)
-    counts = _sides(used, F.lit(1), F.lit(1), "games")
-    anchors = (counts.join(players.select("player_id", "rating"), "player_id", "left")
+    sides = materialize(game_sides(used_games(games)))
+    anchors = (sides.groupBy("player_id").agg(F.count(F.lit(1)).alias("games"))
+               .join(players.select("player_id", "rating"), "player_id", "left")
                .select("player_id", "games",
                        F.coalesce(F.col("rating").cast("double"), F.lit(DEFAULT_ANCHOR)).alias("m")))
     state = materialize(anchors.withColumn("r", F.col("m")))
 
     for _ in range(max_newton):
-        # Curvature weights and gradient at the current strengths.
-        scored = _with_values(used, state, "r").withColumn(
-            "p", 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("_vb") - F.col("_vw")) / 400.0)))
-        weighted = materialize(scored.select(
-            "white_id", "black_id", (F.col("p") * (1.0 - F.col("p"))).alias("w"),
-            (F.col("s") - F.col("p")).alias("e")))
-        grad = _sides(weighted, K * F.col("e"), -K * F.col("e"), "_g")
-        diag = _sides(weighted, K * K * F.col("w"), K * K * F.col("w"), "_d")
-        vec = (state.join(grad, "player_id").join(diag, "player_id")
-               .withColumn("g", F.col("_g") - lam * (F.col("r") - F.col("m")))
-               .withColumn("dg", F.col("_d") + lam)
-               .drop("_g", "_d"))
-        # Conjugate gradients for the Newton step x: A x = g.
-        vec = materialize(vec.withColumn("x", F.lit(0.0)).withColumn("res", F.col("g"))
-                          .withColumn("z", F.col("res") / F.col("dg"))
-                          .withColumn("d", F.col("z")))
-        rz = _dot(vec, "res", "z")
-        g_norm = math.sqrt(_dot(vec, "g", "g"))
-        if g_norm < tol * lam:
+        own = state.select("player_id", F.col("r").alias("_r"))
+        opp = state.select(F.col("player_id").alias("opponent_id"), F.col("r").alias("_ro"))
+        p = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("_ro") - F.col("_r")) / 400.0))
+        weighted = materialize(
+            sides.join(own, "player_id").join(opp, "opponent_id")
+            .select("player_id", "opponent_id", (K * K * p * (1.0 - p)).alias("w"),
+                    (K * (F.col("score") - p)).alias("gt")))
+        vec = materialize(
+            weighted.groupBy("player_id").agg(F.sum("gt").alias("_g"), F.sum("w").alias("_w"))
+            .join(state, "player_id")
+            .select("player_id", "games", "m", "r",
+                    (F.col("_g") - lam * (F.col("r") - F.col("m"))).alias("res"),
+                    (F.col("_w") + lam).alias("dg"))
+            .withColumn("x", F.lit(0.0))
+            .withColumn("z", F.col("res") / F.col("dg"))
+            .withColumn("d", F.col("z")))
+        s = _scalars(vec, rz=F.sum(F.col("res") * F.col("z")), rr=F.sum(F.col("res") * F.col("res")))
+        rz, g_norm = s["rz"], math.sqrt(s["rr"])
+        if g_norm == 0.0:
             break
         for _ in range(max_cg):
-            prod = _with_values(weighted, vec, "d").withColumn(
-                "_q", K * K * F.col("w") * (F.col("_vw") - F.col("_vb")))
-            lap = _sides(prod, F.col("_q"), -F.col("_q"), "_ad")
-            vec = vec.join(lap, "player_id").withColumn(
-                "ad", F.col("_ad") + lam * F.col("d")).drop("_ad")
-            vec = materialize(vec)
-            alpha = rz / _dot(vec, "d", "ad")
+            # (A d)_i = dg_i d_i - sum over i's games of w * d_opponent. The
+            # product is checkpointed so the plan stays one step deep.
+            pulled = (weighted.join(vec.select(F.col("player_id").alias("opponent_id"),
+                                               F.col("d").alias("_do")), "opponent_id")
+                      .groupBy("player_id").agg(F.sum(F.col("w") * F.col("_do")).alias("_wd")))
+            vec = materialize(vec.join(pulled, "player_id")
+                              .withColumn("ad", F.col("dg") * F.col("d") - F.col("_wd"))
+                              .drop("_wd"))
+            curvature = _scalars(vec, dad=F.sum(F.col("d") * F.col("ad")))["dad"]
+            if curvature <= 0.0:
+                break
+            alpha = rz / curvature
             vec = (vec.withColumn("x", F.col("x") + alpha * F.col("d"))
                    .withColumn("res", F.col("res") - alpha * F.col("ad"))
-                   .withColumn("z", F.col("res") / F.col("dg")))
-            vec = materialize(vec.drop("ad"))
-            rz_new = _dot(vec, "res", "z")
-            if math.sqrt(max(_dot(vec, "res", "res"), 0.0)) < 1e-10 * max(g_norm, 1e-300) or rz_new == 0:
+                   .withColumn("z", F.col("res") / F.col("dg")).drop("ad"))
+            s = _scalars(vec, rz=F.sum(F.col("res") * F.col("z")),
+                         rr=F.sum(F.col("res") * F.col("res")))
+            if math.sqrt(s["rr"]) <= cg_forcing * g_norm or s["rz"] == 0.0:
                 break
-            vec = materialize(vec.withColumn("d", F.col("z") + (rz_new / rz) * F.col("d")))
-            rz = rz_new
-        step = vec.agg(F.max(F.abs("x"))).first()[0] or 0.0
+            vec = vec.withColumn("d", F.col("z") + (s["rz"] / rz) * F.col("d"))
+            rz = s["rz"]
+        step = _scalars(vec, step=F.max(F.abs("x")))["step"]
         state = materialize(vec.select("player_id", "games", "m",
                                        (F.col("r") + F.col("x")).alias("r")))
         if step < tol:
