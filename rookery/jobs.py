@@ -313,9 +313,10 @@ def bulk_load(spark, feed_dir, as_of=AS_OF):
 
 
 def register_views(spark, feed_dir, as_of=AS_OF):
-    """Register the tables and analyses as views; returns the list of view names."""
+    """Register the tables and analyses as views, and report each view's size through SQL."""
     names = _register_views(spark, _all_tables(spark, feed_dir), as_of)
-    return spark.createDataFrame([(n,) for n in names], "view_name string")
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{name}' AS view_name, COUNT(*) AS row_count FROM {name}" for name in names))
 
 
 def _split_by_cutoff(df, column, cutoff=CUTOFF):
@@ -425,13 +426,21 @@ def remove_registrations(spark, feed_dir):
     return _read(spark, version, "registrations")
 
 
-def add_game_batch(spark, feed_dir, cutoff=CUTOFF, as_of=AS_OF):
+def add_game_batch(spark, feed_dir, cutoff=CUTOFF, as_of=AS_OF, strict=False):
+    """Judge the game reports received from ``cutoff`` on against the state before it.
+
+    With ``strict``, any rejected report raises before anything is written.
+    """
     lists = read_feed(spark, feed_dir, "game_lists")
     before, batch = _split_by_cutoff(lists, "received_at", cutoff)
     players = players_table(spark, feed_dir)
     rankings = loading.load_rankings(read_feed(spark, feed_dir, "rating_lists"), players)
     result = mt.add_game_batch(loading.load_games(before), registrations_table(spark, feed_dir),
                                batch, players, rankings, as_of)
+    if strict:
+        refused = result["decisions"].filter(F.col("status") == "rejected").limit(1).count()
+        if refused:
+            raise ValueError("game batch has rejected reports; nothing was written")
     version = _publish(spark, "add_game_batch", result, RANKINGS_LAYOUT)
     return _read(spark, version, "decisions")
 
