@@ -63,70 +63,86 @@ def appearances_table(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # Load jobs.
 def load_players(spark, feed_dir):
+    """Players table: first list row with a name per player, text kept exactly."""
     return players_table(spark, feed_dir)
 
 
 def load_rankings(spark, feed_dir):
+    """Monthly rating history of known players, ranked within each month."""
     return rankings_table(spark, feed_dir)
 
 
 def load_tournaments(spark, feed_dir):
+    """Tournaments table: the earliest announcement of each id."""
     return tournaments_table(spark, feed_dir)
 
 
 def load_registrations(spark, feed_dir):
+    """Typed copy of every registration line."""
     return registrations_table(spark, feed_dir)
 
 
 def load_games(spark, feed_dir):
+    """Games table: first report per id, missing ids assigned, draws spelled one way."""
     return games_table(spark, feed_dir)
 
 
 def appearances(spark, feed_dir):
+    """Each game from each player's side, with the outcome from that side."""
     return appearances_table(spark, feed_dir)
 
 
 # Game analyses.
 def player_score(spark, feed_dir):
+    """Lifetime wins, draws and losses of every player."""
     return g.player_score(players_table(spark, feed_dir), appearances_table(spark, feed_dir))
 
 
 def player_score_lookup(spark, feed_dir, player_id=None):
+    """Lifetime record of one player (by default the most active one)."""
     return g.player_score_lookup(players_table(spark, feed_dir), appearances_table(spark, feed_dir),
                                  player_id)
 
 
 def tournament_performance(spark, feed_dir):
+    """Mean points per game of each known player in each tournament."""
     return g.tournament_performance(players_table(spark, feed_dir), appearances_table(spark, feed_dir))
 
 
 def top_performers(spark, feed_dir, tournament_id=1, k=10):
+    """Best mean scores within one tournament."""
     return g.top_performers(players_table(spark, feed_dir), appearances_table(spark, feed_dir),
                             tournament_id, k)
 
 
 def tournament_standings(spark, feed_dir):
+    """Points, Sonneborn-Berger tie-break and rank in every tournament."""
     return g.tournament_standings(players_table(spark, feed_dir), appearances_table(spark, feed_dir))
 
 
 def standings_for_tournament(spark, feed_dir, tournament_id=1):
+    """Standings of one tournament in rank order."""
     return g.standings_for_tournament(players_table(spark, feed_dir),
                                       appearances_table(spark, feed_dir), tournament_id)
 
 
 def head_to_head(spark, feed_dir):
+    """Win, draw and loss record of every pair that met."""
     return g.head_to_head(games_table(spark, feed_dir)).drop("_games")
 
 
 def head_to_head_lookup(spark, feed_dir, a=None, b=None):
+    """Record of one pair (by default the most-played pair)."""
     return g.head_to_head_lookup(games_table(spark, feed_dir), a, b)
 
 
 def recent_form(spark, feed_dir, n=5):
+    """Letters of each player's five most recent results, newest first."""
     return g.recent_form(appearances_table(spark, feed_dir), n)
 
 
 def recent_form_lookup(spark, feed_dir, player_id=None):
+    """Recent form of one named player (by default the most active one)."""
     return g.recent_form_lookup(players_table(spark, feed_dir), appearances_table(spark, feed_dir),
                                 player_id)
 
@@ -135,121 +151,149 @@ def recent_form_lookup(spark, feed_dir, player_id=None):
 
 
 def top_players(spark, feed_dir, k=10):
+    """The k highest standard ratings."""
     return lb.top_players(players_table(spark, feed_dir), k)
 
 
 def top_women(spark, feed_dir, k=10):
+    """The k highest standard ratings among women."""
     return lb.top_women(players_table(spark, feed_dir), k)
 
 
 def top_men(spark, feed_dir, k=10):
+    """The k highest standard ratings among men."""
     return lb.top_men(players_table(spark, feed_dir), k)
 
 
 def top_juniors(spark, feed_dir, as_of=AS_OF, k=5):
+    """The best players under twenty."""
     return lb.top_juniors(players_table(spark, feed_dir), as_of, k=k)
 
 
 def top_blitz(spark, feed_dir, k=10):
+    """The k highest blitz ratings."""
     return lb.top_blitz(players_table(spark, feed_dir), k)
 
 
 def top_rapid(spark, feed_dir, k=10):
+    """The k highest rapid ratings."""
     return lb.top_rapid(players_table(spark, feed_dir), k)
 
 
 def country_top(spark, feed_dir):
+    """The best-rated player of every country value."""
     return lb.country_top(players_table(spark, feed_dir))
 
 
 def top_country_leaders(spark, feed_dir, k=20):
+    """The strongest national leaders."""
     return lb.top_country_leaders(players_table(spark, feed_dir), k)
 
 
 # Statistics.
 def title_counts(spark, feed_dir):
+    """Number of players per title."""
     return st.title_counts(players_table(spark, feed_dir))
 
 
 def average_age(spark, feed_dir, as_of=AS_OF):
+    """Mean age of players with a known birth year."""
     return st.average_age(players_table(spark, feed_dir), as_of)
 
 
 def result_distribution(spark, feed_dir):
+    """Number of games per result token."""
     return st.result_distribution(games_table(spark, feed_dir))
 
 
 def country_average(spark, feed_dir):
+    """Mean standard rating per country."""
     return st.country_average(players_table(spark, feed_dir))
 
 
 def strong_countries(spark, feed_dir, min_avg=2400):
+    """Countries whose mean rating reaches a threshold."""
     return st.strong_countries(players_table(spark, feed_dir), min_avg)
 
 
 def rating_percentile(spark, feed_dir, k=20):
+    """Percentile of the top-rated players within all players."""
     return st.rating_percentile(players_table(spark, feed_dir), k)
 
 
 def age_buckets(spark, feed_dir, as_of=AS_OF):
+    """Number of players per ten-year age band."""
     return st.age_buckets(players_table(spark, feed_dir), as_of)
 
 
 # Rating history.
 def latest_rankings(spark, feed_dir):
+    """Each player's rows from their newest rating month."""
     return hi.latest_rankings(rankings_table(spark, feed_dir))
 
 
 def top_latest(spark, feed_dir, k=20):
+    """Leaderboard by each player's newest listed rating."""
     return hi.top_latest(rankings_table(spark, feed_dir), players_table(spark, feed_dir), k)
 
 
 def rating_diff(spark, feed_dir):
+    """Rating change between every earlier and later month of each player."""
     return hi.rating_diff(rankings_table(spark, feed_dir), players_table(spark, feed_dir))
 
 
 def rank_diff(spark, feed_dir):
+    """Rank change between consecutive months of the same year."""
     return hi.rank_diff(rankings_table(spark, feed_dir), players_table(spark, feed_dir))
 
 
 def fast_risers(spark, feed_dir, min_gain=50, min_places=10):
+    """Month pairs with a large gain in both rating and rank."""
     return hi.fast_risers(rankings_table(spark, feed_dir), players_table(spark, feed_dir),
                           min_gain, min_places)
 
 
 def yearly_progress(spark, feed_dir):
+    """Best and lowest rating of each player per year, and the range."""
     return hi.yearly_progress(rankings_table(spark, feed_dir))
 
 
 def top_progress(spark, feed_dir, year=2025, k=10):
+    """Players with the widest rating range in one year."""
     return hi.top_progress(rankings_table(spark, feed_dir), players_table(spark, feed_dir), year, k)
 
 
 def monthly_summary(spark, feed_dir):
+    """Per month: players rated, mean and top rating, newcomers."""
     return hi.monthly_summary(rankings_table(spark, feed_dir))
 
 
 # Integrity.
 def validate_game_registrations(spark, feed_dir):
+    """Games whose two players are not both registered."""
     return ig.validate_game_registrations(games_table(spark, feed_dir),
                                           registrations_table(spark, feed_dir))
 
 
 def invalid_results(spark, feed_dir):
+    """Games whose result is not one of the three allowed tokens."""
     return ig.invalid_results(games_table(spark, feed_dir))
 
 
 def games_outside_dates(spark, feed_dir):
+    """Games played outside their tournament's dates."""
     return ig.games_outside_dates(games_table(spark, feed_dir), tournaments_table(spark, feed_dir))
 
 
 def key_violations(spark, feed_dir):
+    """Counts of duplicate keys and dangling references per table."""
     return ig.key_violations(players_table(spark, feed_dir), rankings_table(spark, feed_dir),
                              tournaments_table(spark, feed_dir),
                              registrations_table(spark, feed_dir), games_table(spark, feed_dir))
 
 
 def feed_quality(spark, feed_dir):
+    """Counts of dirty raw-feed rows by rule, before loading."""
     return ig.feed_quality(read_feed(spark, feed_dir, "player_lists"),
                            read_feed(spark, feed_dir, "rating_lists"),
                            read_feed(spark, feed_dir, "tournament_lists"),
@@ -260,17 +304,20 @@ def feed_quality(spark, feed_dir):
 
 # Reports.
 def player_profile(spark, feed_dir):
+    """One summary row per player: record, activity, latest month, form."""
     return rp.player_profile(players_table(spark, feed_dir), rankings_table(spark, feed_dir),
                              appearances_table(spark, feed_dir))
 
 
 def tournament_report(spark, feed_dir):
+    """One summary row per tournament: size, draw rate, winner, integrity counts."""
     return rp.tournament_report(tournaments_table(spark, feed_dir), games_table(spark, feed_dir),
                                 appearances_table(spark, feed_dir), players_table(spark, feed_dir),
                                 registrations_table(spark, feed_dir))
 
 
 def country_report(spark, feed_dir, as_of=AS_OF):
+    """One summary row per country: federation, size, level, titles, juniors, leader."""
     return rp.country_report(players_table(spark, feed_dir),
                              read_feed(spark, feed_dir, "federations"), as_of)
 
@@ -325,6 +372,7 @@ def _split_by_cutoff(df, column, cutoff=CUTOFF):
 
 
 def monthly_archive(spark, feed_dir, as_of=AS_OF):
+    """Snapshot players missing from the as_of month into the history, once."""
     players = players_table(spark, feed_dir)
     rankings = loading.load_rankings(read_feed(spark, feed_dir, "rating_lists"), players)
     new_rows = hi.monthly_archive(players, rankings, as_of)
@@ -336,6 +384,7 @@ def monthly_archive(spark, feed_dir, as_of=AS_OF):
 
 
 def rating_sync(spark, feed_dir, cutoff=CUTOFF):
+    """Copy newly arrived monthly ratings to players; older months never win."""
     players = players_table(spark, feed_dir)
     rows = loading.ranked_rating_rows(read_feed(spark, feed_dir, "rating_lists"), players)
     old_rows, new_rows = _split_by_cutoff(rows, "received_at", cutoff)
@@ -349,6 +398,7 @@ def rating_sync(spark, feed_dir, cutoff=CUTOFF):
 
 
 def delete_tournaments_audited(spark, feed_dir, as_of=AS_OF):
+    """Delete requested tournaments and log each deletion."""
     remaining, log_rows = mt.delete_tournaments_audited(
         tournaments_table(spark, feed_dir), read_feed(spark, feed_dir, "removal_requests"),
         as_of, spark.createDataFrame([], DELETIONS_LOG))
@@ -358,6 +408,7 @@ def delete_tournaments_audited(spark, feed_dir, as_of=AS_OF):
 
 
 def cascade_delete(spark, feed_dir, as_of=AS_OF):
+    """Delete requested tournaments with their registrations and games."""
     tournaments = tournaments_table(spark, feed_dir)
     registrations = registrations_table(spark, feed_dir)
     games = games_table(spark, feed_dir)
@@ -378,6 +429,7 @@ def cascade_delete(spark, feed_dir, as_of=AS_OF):
 
 
 def purge_orphan_players(spark, feed_dir):
+    """Remove players with neither rating history nor games."""
     players = players_table(spark, feed_dir)
     rankings = loading.load_rankings(read_feed(spark, feed_dir, "rating_lists"), players)
     kept, removed = mt.purge_orphan_players(players, rankings, games_table(spark, feed_dir))
@@ -386,6 +438,7 @@ def purge_orphan_players(spark, feed_dir):
 
 
 def seed_tournament(spark, feed_dir, tournament_id=30, k=8):
+    """Register the k highest-rated players in a new tournament."""
     seeded = mt.seed_tournament(players_table(spark, feed_dir), tournament_id, k)
     version = _publish(spark, "seed_tournament", {"seeded": seeded})
     new_rows = _read(spark, version, "seeded")
@@ -395,6 +448,7 @@ def seed_tournament(spark, feed_dir, tournament_id=30, k=8):
 
 
 def add_players(spark, feed_dir):
+    """Admit new-player sign-ups, refusing null names and taken ids."""
     players = players_table(spark, feed_dir)
     decisions, new_players = mt.add_players(players, read_feed(spark, feed_dir, "player_signups"))
     version = _publish(spark, "add_players", {
@@ -403,6 +457,7 @@ def add_players(spark, feed_dir):
 
 
 def add_tournaments(spark, feed_dir, cutoff=CUTOFF):
+    """Append announced tournaments, refusing ids that exist."""
     lists = read_feed(spark, feed_dir, "tournament_lists")
     before, after = _split_by_cutoff(lists, "received_at", cutoff)
     state = loading.load_tournaments(before)
@@ -413,6 +468,7 @@ def add_tournaments(spark, feed_dir, cutoff=CUTOFF):
 
 
 def adjust_ratings(spark, feed_dir):
+    """Apply manual rating corrections to current ratings."""
     adjusted = mt.adjust_ratings(players_table(spark, feed_dir),
                                  read_feed(spark, feed_dir, "rating_adjustments"))
     version = _publish(spark, "adjust_ratings", {"players": adjusted})
@@ -420,6 +476,7 @@ def adjust_ratings(spark, feed_dir):
 
 
 def remove_registrations(spark, feed_dir):
+    """Delete requested registrations."""
     remaining = mt.remove_registrations(registrations_table(spark, feed_dir),
                                         read_feed(spark, feed_dir, "removal_requests"))
     version = _publish(spark, "remove_registrations", {"registrations": remaining})
@@ -447,26 +504,32 @@ def add_game_batch(spark, feed_dir, cutoff=CUTOFF, as_of=AS_OF, strict=False):
 
 # Graph, sketches and models.
 def player_pools(spark, feed_dir):
+    """Pools of players connected through games."""
     return pools.player_pools(games_table(spark, feed_dir))
 
 
 def approx_distinct_opponents(spark, feed_dir):
+    """Number of different opponents of each player."""
     return sketches.approx_distinct_opponents(appearances_table(spark, feed_dir))
 
 
 def approx_monthly_active(spark, feed_dir):
+    """Estimated distinct active players per month of play."""
     return sketches.approx_monthly_active(appearances_table(spark, feed_dir))
 
 
 def approx_rating_quantiles(spark, feed_dir):
+    """Approximate rating quartiles per country."""
     return sketches.approx_rating_quantiles(players_table(spark, feed_dir))
 
 
 def strength_fit(spark, feed_dir):
+    """Strengths fitted to all game outcomes, anchored to listed ratings."""
     return strength.fit_strengths(games_table(spark, feed_dir), players_table(spark, feed_dir))
 
 
 def outcome_model(spark, feed_dir, split_date=CUTOFF):
+    """Train an outcome model on earlier games and score later ones."""
     path = new_run_location(warehouse_dir(spark), "outcome_model")
     return outcome.outcome_model(games_table(spark, feed_dir), players_table(spark, feed_dir),
                                  split_date, path)
@@ -484,30 +547,35 @@ def _feed_pattern(name):
 
 
 def stream_game_ingest(spark, feed_dir):
+    """Stream game reports into the games table."""
     handler = stream_games.run_game_ingest(spark, feed_dir, _stream_root(spark, "stream_game_ingest"),
                                            _feed_pattern("game_lists"))
     return handler.games(spark)
 
 
 def stream_live_standings(spark, feed_dir):
+    """Stream running points and games per tournament and player."""
     handler = stream_games.run_game_ingest(spark, feed_dir, _stream_root(spark, "stream_live_standings"),
                                            _feed_pattern("game_lists"))
     return handler.standings(spark)
 
 
 def stream_daily_activity(spark, feed_dir):
+    """Stream games and draws per playing day and time control."""
     handler = stream_games.run_game_ingest(spark, feed_dir, _stream_root(spark, "stream_daily_activity"),
                                            _feed_pattern("game_lists"))
     return handler.activity(spark)
 
 
 def stream_late_games(spark, feed_dir):
+    """Stream reports that arrive more than a week after play."""
     out = stream_late.run_late_games(spark, feed_dir, _stream_root(spark, "stream_late_games"),
                                      _feed_pattern("game_lists"))
     return spark.read.parquet(out)
 
 
 def stream_rating_sync(spark, feed_dir):
+    """Stream current ratings from arriving rating rows."""
     players = players_table(spark, feed_dir)
     root = _stream_root(spark, "stream_rating_sync")
     out = stream_ratings.run_rating_sync(spark, feed_dir, players, root, _feed_pattern("rating_lists"))
