@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions.columns import as_date, as_timestamp, normalise_result, period_index
 from rookery.operators.dedup import first_per_key
+from rookery.operators.materialize import materialize
 from rookery.operators.numbering import number_rows
 from rookery.operators.topk import top_k
 from rookery.plans.history import monthly_archive
@@ -207,7 +208,10 @@ def add_game_batch(games: DataFrame, registrations: DataFrame, batch: DataFrame,
                            | (F.col("_in_state").isNull() & F.col("_first")))
     reason = (F.when(self_paired, "self_pairing").when(~registered, "not_registered")
               .otherwise("duplicate_id"))
-    judged = judged.select(*lines.columns, accepted.alias("_accepted"), reason.alias("_reason"))
+    # Decisions, quarantine, new games and the snapshot all derive from the
+    # judged batch, so it is written once and every output reads it back.
+    judged = materialize(
+        judged.select(*lines.columns, accepted.alias("_accepted"), reason.alias("_reason")))
 
     accepted_rows = judged.filter("_accepted")
     largest = (games.select("game_id").union(accepted_rows.select("game_id"))

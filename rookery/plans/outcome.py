@@ -44,7 +44,8 @@ def outcome_pipeline(reg: float = 1e-4) -> Pipeline:
         StringIndexer(inputCol="control", outputCol="control_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["control_idx"], outputCols=["control_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=FEATURES + ["control_vec"], outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=reg, maxIter=200, labelCol="label"),
+        LogisticRegression(family="multinomial", regParam=reg, maxIter=100, tol=1e-7,
+                           labelCol="label"),
     ])
 
 
@@ -64,7 +65,11 @@ def outcome_model(games: DataFrame, players: DataFrame, split_date,
     """Train on eligible games before ``split_date``; score the eligible games from it on."""
     features = eligible_games(games, players)
     cut = F.lit(as_date(split_date))
-    model = fit_outcome_model(features.filter(F.col("game_date") < cut))
+    # The fit passes over the training rows many times; keep them in memory
+    # (a lost block is recomputed from the feeds).
+    train = features.filter(F.col("game_date") < cut).cache()
+    model = fit_outcome_model(train)
+    train.unpersist()
     if model_path:
         model.write().save(model_path)
     return score_games(model, features.filter(F.col("game_date") >= cut))
