@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.columns import normalise_result, parse_rating_text
@@ -89,7 +89,7 @@ def game_columns(df: DataFrame) -> DataFrame:
         "board", "pgn")
 
 
-def assign_missing_game_ids(reports: DataFrame, base: "F.Column") -> DataFrame:
+def assign_missing_game_ids(reports: DataFrame, base: Column) -> DataFrame:
     """Number reports without a game id base + 1, base + 2, ... in arrival order.
 
     Exactly repeated lines (same ``line_id``) count as one report.

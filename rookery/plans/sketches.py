@@ -38,3 +38,9 @@ def approx_rating_quantiles(players: DataFrame, accuracy: int = 10000) -> DataFr
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("country", "n", F.col("_q")[0].cast("int").alias("q25"),
                     F.col("_q")[1].cast("int").alias("q50"), F.col("_q")[2].cast("int").alias("q75")))
+
+
+DISTINCT_OPPONENTS_SQL = """
+SELECT player_id, CAST(COUNT(DISTINCT opponent_id) AS DOUBLE) AS opponents_est
+FROM appearances WHERE opponent_id IS NOT NULL GROUP BY player_id
+"""
