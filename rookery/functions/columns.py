@@ -65,6 +65,11 @@ def as_timestamp(value) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
+def timestamp_literal(value) -> Column:
+    """A wall-clock timestamp literal, independent of any time zone setting."""
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def age_in_year(birth_year: Column | str, as_of) -> Column:
     """Age as the calendar year of ``as_of`` minus the birth year."""
     b = F.col(birth_year) if isinstance(birth_year, str) else birth_year

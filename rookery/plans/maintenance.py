@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rookery.functions.columns import as_date, as_timestamp, normalise_result, period_index
+from rookery.functions.columns import as_date, normalise_result, period_index, timestamp_literal
 from rookery.operators.dedup import first_per_key
 from rookery.operators.materialize import materialize
 from rookery.operators.numbering import number_rows
@@ -119,7 +119,7 @@ def delete_tournaments_audited(tournaments: DataFrame, requests: DataFrame, as_o
     rows = numbered.select(
         F.col("id").cast("long").alias("id"), F.lit("tournament").alias("entity"),
         F.col("tournament_id").alias("entity_id"),
-        F.lit(as_timestamp(as_of)).cast("timestamp_ntz").alias("deleted_at"))
+        timestamp_literal(as_of).alias("deleted_at"))
     remaining = tournaments.join(deleted.select("tournament_id"), "tournament_id", "left_anti")
     return remaining, rows
 
@@ -237,7 +237,7 @@ def add_game_batch(games: DataFrame, registrations: DataFrame, batch: DataFrame,
     day = as_date(as_of)
     snapshot_rows = snapshot.select(
         "player_id", "year", "month", "rating",
-        F.lit(as_timestamp(day)).cast("timestamp_ntz").alias("received_at"),
+        timestamp_literal(day).alias("received_at"),
         F.col("rank").cast("long").alias("line_id"))
     synced = rating_sync(players, rankings.select("player_id", "year", "month"), snapshot_rows)
     return {
