@@ -6,7 +6,10 @@ One streaming query reads the game feed and handles every micro-batch with
 1. exactly repeated lines are absorbed (one row per ``line_id``);
 2. the first report per game id in arrival order (received_at, line_id) is
    kept, and ids already recorded by earlier batches are dropped, so a late
-   correction never replaces a recorded game;
+   correction never replaces a recorded game. Recorded ids are kept in a
+   small index partitioned by id range; game ids rise with play order, so a
+   micro-batch touches few ranges and dynamic partition pruning reads only
+   those;
 3. a report without a game id is its own game and gets the id
    ``ASSIGNED_ID_BASE + line_id``: unique, larger than every reported id, and
    the same for a repeated copy of the line, so copies collapse;
@@ -35,6 +38,7 @@ from rookery.schemas import GAME_LISTS, GAMES
 ASSIGNED_ID_BASE = 1 << 62
 
 BATCH = "batch_id"
+ID_RANGE = 1 << 20  # ids per partition of the recorded-id index
 
 
 def read_game_feed(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
@@ -65,6 +69,7 @@ class GameIngest:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.games_path = f"{self.root}/games"
+        self.ids_path = f"{self.root}/game_ids"
         self.standings_path = f"{self.root}/standings_deltas"
         self.activity_path = f"{self.root}/activity_deltas"
 
@@ -75,16 +80,19 @@ class GameIngest:
         first = Window.partitionBy("game_id").orderBy("received_at", "line_id")
         firsts = (lines.withColumn("_n", F.row_number().over(first))
                   .filter(F.col("_n") == 1).drop("_n"))
-        seen = _recorded(spark, self.games_path, GAMES, batch_id).select("game_id")
-        # Only ids that occur in this batch are looked up among the recorded games.
-        taken = seen.join(firsts.select("game_id"), "game_id", "left_semi")
-        fresh = firsts.join(taken, "game_id", "left_anti")
+        wanted = firsts.select("game_id", id_range("game_id"))
+        seen = _recorded(spark, self.ids_path, ID_INDEX, batch_id).select("id_range", "game_id")
+        # Only the id ranges present in this batch are read from the index.
+        taken = seen.join(wanted, ["id_range", "game_id"], "left_semi")
+        fresh = firsts.join(taken.select("game_id"), "game_id", "left_anti")
         return game_columns(fresh)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         games = self.new_games(batch, batch_id)
         _write_batch(games, self.games_path, batch_id)
         written = batch.sparkSession.read.parquet(f"{self.games_path}/{BATCH}={batch_id}")
+        (written.select("game_id", id_range("game_id")).write.mode("overwrite")
+         .partitionBy("id_range").parquet(f"{self.ids_path}/{BATCH}={batch_id}"))
         _write_batch(standings_delta(written), self.standings_path, batch_id)
         _write_batch(activity_delta(written), self.activity_path, batch_id)
 
@@ -102,6 +110,14 @@ class GameIngest:
             F.sum("games").cast("long").alias("games"), F.sum("draws").cast("long").alias("draws"))
 
 
+ID_INDEX = T.StructType([T.StructField("game_id", T.LongType()),
+                         T.StructField("id_range", T.LongType())])
+
+
+def id_range(column: str):
+    return F.floor(F.col(column) / ID_RANGE).cast("long").alias("id_range")
+
+
 STANDINGS_DELTA = T.StructType([
     T.StructField("tournament_id", T.LongType()), T.StructField("player_id", T.LongType()),
     T.StructField("games", T.LongType()), T.StructField("pts", T.DoubleType())])
