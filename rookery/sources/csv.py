@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rookery.functions.columns import parse_rating_text
+
 
 def _as_text(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
@@ -46,3 +48,23 @@ def csv_multi_scan(spark: SparkSession, paths: list[str], schema: T.StructType,
     """Several files appended in the given order; ``order_column`` holds each file's position."""
     parts = [csv_scan(spark, p, schema).withColumn(order_column, F.lit(i)) for i, p in enumerate(paths)]
     return reduce(DataFrame.unionByName, parts)
+
+
+def player_lists_from_csv(raw: DataFrame, list_dates: list) -> DataFrame:
+    """Player CSV rows (read with ``csv_multi_scan``) in the player-list feed layout.
+
+    ``list_dates[i]`` is the list date of the i-th file, so an earlier file wins
+    in ``load_players`` just as an earlier monthly list does. Ratings printed as
+    '2654.0' are read through a number; the list date stands in for the arrival time.
+    """
+    dates = F.array(*[F.lit(d).cast("date") for d in list_dates])
+    list_date = F.element_at(dates, F.col("source_order") + 1)
+    return raw.select(
+        list_date.alias("list_date"), F.col("idx"), F.col("fide_id").alias("player_id"),
+        "nom", "titre", "sexe", "pays",
+        F.trim("age").try_cast("double").alias("age"),
+        F.trim("annee_naissance").try_cast("double").alias("annee_naissance"),
+        parse_rating_text("elo_standard").alias("elo_standard"),
+        parse_rating_text("elo_rapid").alias("elo_rapid"),
+        parse_rating_text("elo_blitz").alias("elo_blitz"),
+        list_date.cast("timestamp_ntz").alias("received_at"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 
-from rookery.schemas import PLAYERS, RATINGS_CSV
-from rookery.sources.csv import csv_multi_scan, csv_scan
+from rookery.plans.loading import load_players
+from rookery.schemas import PLAYERS, PLAYERS_CSV, RATINGS_CSV
+from rookery.sources.csv import csv_multi_scan, csv_scan, player_lists_from_csv
 from rookery.sources.tables import current_version, publish_tables, read_published
 
 
@@ -45,3 +46,21 @@ def test_publish_and_read_back(spark, scratch):
     assert [tuple(r) for r in back] == [(1, "Zoë, Ana", "GM", "", 2700, None, None, 1999, "F")]
     old = read_published(spark, root, "players", PLAYERS, version=first)
     assert old.count() == 2
+
+
+def test_player_csv_files_first_file_wins(spark, scratch):
+    header = "idx,fide_id,nom,titre,sexe,pays,age,annee_naissance,elo_standard,elo_rapid,elo_blitz\n"
+    # Made-up player lines for two monthly files; player 5 changes rating between them.
+    march = header + "1,5,\"Doe, Jo\",GM,M,ABC,30.0,1995.0,2654.0,2600.0,\n2,6,,,F,,,,1500,,\n"
+    april = header + "1,5,\"Doe, Jo\",GM,M,ABC,30.0,1995.0,2700.0,,\n2,6,\"Roe, Al\",,F,,,,1510,,\n"
+    paths = []
+    for name, text in (("march.csv", march), ("april.csv", april)):
+        path = os.path.join(scratch, name)
+        with open(path, "w") as f:
+            f.write(text)
+        paths.append(path)
+    raw = csv_multi_scan(spark, paths, PLAYERS_CSV)
+    lists = player_lists_from_csv(raw, ["2025-03-01", "2025-04-01"])
+    got = {r.player_id: (r.name, r.rating, r.elo_rapid, r.birth_year)
+           for r in load_players(lists).collect()}
+    assert got == {5: ("Doe, Jo", 2654, 2600, 1995), 6: ("Roe, Al", 1510, None, None)}
