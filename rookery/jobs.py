@@ -147,6 +147,11 @@ def recent_form_lookup(spark, feed_dir, player_id=None):
                                 player_id)
 
 
+def performance_rating(spark, feed_dir):
+    """Tournament performance rating of each known player against rated opponents."""
+    return g.performance_rating(players_table(spark, feed_dir), appearances_table(spark, feed_dir))
+
+
 # Leaderboards.
 
 
