@@ -152,6 +152,11 @@ def performance_rating(spark, feed_dir):
     return g.performance_rating(players_table(spark, feed_dir), appearances_table(spark, feed_dir))
 
 
+def tournament_crosstable(spark, feed_dir):
+    """Games and points of each player against each opponent in every tournament."""
+    return g.tournament_crosstable(appearances_table(spark, feed_dir))
+
+
 # Leaderboards.
 
 
@@ -258,6 +263,11 @@ def fast_risers(spark, feed_dir, min_gain=50, min_places=10):
                           min_gain, min_places)
 
 
+def rating_volatility(spark, feed_dir):
+    """Spread of each known player's month-to-month rating changes."""
+    return hi.rating_volatility(rankings_table(spark, feed_dir), players_table(spark, feed_dir))
+
+
 def yearly_progress(spark, feed_dir):
     """Best and lowest rating of each player per year, and the range."""
     return hi.yearly_progress(rankings_table(spark, feed_dir))
