@@ -157,6 +157,11 @@ def tournament_crosstable(spark, feed_dir):
     return g.tournament_crosstable(appearances_table(spark, feed_dir))
 
 
+def buchholz(spark, feed_dir):
+    """Buchholz tie-break of each known player in every tournament."""
+    return g.buchholz(players_table(spark, feed_dir), appearances_table(spark, feed_dir))
+
+
 # Leaderboards.
 
 
