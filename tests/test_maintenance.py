@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from rookery import jobs
 from rookery.plans import history, maintenance
 from rookery.schemas import GAME_LISTS, PLAYERS, RANKINGS, REGISTRATIONS
 
@@ -92,3 +95,13 @@ def test_add_players_refuses_null_names_and_taken_ids(spark):
     assert got == {1: ("rejected", "null_name"), 2: ("accepted", None),
                    3: ("rejected", "duplicate_id"), 4: ("rejected", "duplicate_id")}
     assert [r.name for r in new.collect()] == [" Padded "]
+
+
+def test_strict_game_batch_raises_before_writing(spark, data_root, scratch):
+    spark.conf.set("rookery.warehouse.dir", scratch)
+    try:
+        with pytest.raises(ValueError):
+            jobs.add_game_batch(spark, os.path.join(data_root, "odd"), strict=True)
+        assert not os.path.exists(os.path.join(scratch, "add_game_batch"))
+    finally:
+        spark.conf.unset("rookery.warehouse.dir")
