@@ -79,10 +79,9 @@ def own_licences(files: DataFrame, notices: DataFrame, least_cosine: float = LEA
     entries = spark.sql(f"SELECT * FROM VALUES {table} AS e(term, notice_weight, licence, notice, size)")
     weights = F.create_map(*[F.lit(x) for t, w in weight.items() for x in (t, w)])
 
-    any_of = lambda text: F.expr("false") if not telling else _any(F.contains(text, F.lit(t)) for t in telling)
-    # Lower-casing keeps line breaks; equal lines of a file count once.
-    lines = (files.filter(any_of(F.lower("text"))).select("path", F.explode(F.array_distinct(F.split("text", "[\r\n]+"))).alias("line"))
-             .filter(any_of(F.lower("line"))))
+    # Equal lines of a file count once.
+    lines = (files.select("path", F.explode(F.array_distinct(F.split("text", "[\r\n]+"))).alias("line"))
+             .filter(F.arrays_overlap(terms(F.col("line")), F.array(*map(F.lit, telling)))))
     counted = (lines.select("path", "line", F.explode(terms(F.col("line"))).alias("term")).groupBy("path", "line", "term").count()
                .withColumn("weight", F.col("count") * F.coalesce(F.try_element_at(weights, F.col("term")), F.lit(weight[""]))))
     length = counted.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
@@ -95,13 +94,6 @@ def own_licences(files: DataFrame, notices: DataFrame, least_cosine: float = LEA
     return best.select("path", "best.licence", "best.cosine")
 
 
-def _any(conditions) -> Column:
-    result = F.lit(False)
-    for condition in conditions:
-        result = result | condition
-    return result
-
-
 def _directory(path: Column | str) -> Column:
     return F.regexp_replace(path, "/?[^/]*$", "")
 
