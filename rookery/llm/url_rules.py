@@ -69,16 +69,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     """
     prepared = _prepared(rules)
     # Distinct shapes are few: a path length is at most that of a url, and a host has few labels.
-    shapes = F.broadcast(prepared.groupBy().agg(F.collect_set(F.struct("labels", "path_length")).alias("shapes")))
+    listed = ", ".join(f"({r.labels}, {r.path_length})" for r in prepared.select("labels", "path_length").distinct().collect())
+    shapes = F.expr(f"CAST(array({listed}) AS array<struct<labels: int, path_length: int>>)")
     small = prepared.limit(broadcast_rules + 1).count() <= broadcast_rules
     known = prepared.select(F.substring("digest", 1, 8).alias("short"), F.col("digest").alias("rule_digest"),
                             F.struct("labels", "path_length").alias("shape"),
                             (F.col("length") * 2 + F.col("blocks")).alias("strength"))
     rows = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"),
                         F.monotonically_increasing_id().alias("row"))
-    fitting = F.filter("shapes", lambda s: (s["labels"] <= F.size(F.split("host", r"\.")))
+    fitting = F.filter(shapes, lambda s: (s["labels"] <= F.size(F.split("host", r"\.")))
                        & (s["path_length"] <= F.length("path")))
-    expressions = (rows.join(shapes, F.lit(True), "left").select(*rows.columns, F.explode_outer(fitting).alias("s"))
+    expressions = (rows.select("*", F.explode_outer(fitting).alias("s"))
                    .withColumn("digest", _digest(F.expr("substring_index(host, '.', -s.labels)"),
                                                  F.expr("substring(path, 1, s.path_length)"))))
     matched = expressions.join(F.broadcast(known) if small else known,
