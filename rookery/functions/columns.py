@@ -16,6 +16,11 @@ DRAW_ALT = "0.5-0.5"
 VALID_RESULTS = (WHITE_WIN, BLACK_WIN, DRAW)
 
 
+def plain_number(text: Column) -> Column:
+    """Text that is a decimal number and nothing else, as a double ('2600d' and 'NaN' are none)."""
+    return F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+
+
 def parse_rating_text(col: Column | str) -> Column:
     """Rating printed as text ('2654.0', ' 2654 ', '') to an int.
 
@@ -23,8 +28,8 @@ def parse_rating_text(col: Column | str) -> Column:
     toward zero; empty, null or non-numeric text gives null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    number = F.trim(c).try_cast("double")
-    finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) < F.lit(2.0 ** 31))
+    number = plain_number(F.trim(c))
+    finite = number.isNotNull() & (F.abs(number) < F.lit(2.0 ** 31))
     return F.when(finite, number.cast("int"))
 
 

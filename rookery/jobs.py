@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.operators.appearances import appearances as _appearances
+from rookery.plans import archive as ar
 from rookery.plans import games as g
 from rookery.plans import history as hi
 from rookery.plans import integrity as ig
@@ -45,6 +46,11 @@ def rankings_table(spark: SparkSession, feed_dir: str) -> DataFrame:
                                  players_table(spark, feed_dir))
 
 
+def history_table(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The rating history without ranks, for jobs that need none."""
+    return loading.rating_history(read_feed(spark, feed_dir, "rating_lists"), players_table(spark, feed_dir))
+
+
 def tournaments_table(spark: SparkSession, feed_dir: str) -> DataFrame:
     return loading.load_tournaments(read_feed(spark, feed_dir, "tournament_lists"))
 
@@ -254,7 +260,7 @@ def top_latest(spark, feed_dir, k=20):
 
 def rating_diff(spark, feed_dir):
     """Rating change between every earlier and later month of each player."""
-    return hi.rating_diff(rankings_table(spark, feed_dir), players_table(spark, feed_dir))
+    return hi.rating_diff(history_table(spark, feed_dir), players_table(spark, feed_dir))
 
 
 def rank_diff(spark, feed_dir):
@@ -270,22 +276,38 @@ def fast_risers(spark, feed_dir, min_gain=50, min_places=10):
 
 def rating_volatility(spark, feed_dir):
     """Spread of each known player's month-to-month rating changes."""
-    return hi.rating_volatility(rankings_table(spark, feed_dir), players_table(spark, feed_dir))
+    return hi.rating_volatility(history_table(spark, feed_dir), players_table(spark, feed_dir))
 
 
 def yearly_progress(spark, feed_dir):
     """Best and lowest rating of each player per year, and the range."""
-    return hi.yearly_progress(rankings_table(spark, feed_dir))
+    return hi.yearly_progress(history_table(spark, feed_dir))
 
 
 def top_progress(spark, feed_dir, year=2025, k=10):
     """Players with the widest rating range in one year."""
-    return hi.top_progress(rankings_table(spark, feed_dir), players_table(spark, feed_dir), year, k)
+    return hi.top_progress(history_table(spark, feed_dir), players_table(spark, feed_dir), year, k)
 
 
 def monthly_summary(spark, feed_dir):
     """Per month: players rated, mean and top rating, newcomers."""
-    return hi.monthly_summary(rankings_table(spark, feed_dir))
+    return hi.monthly_summary(history_table(spark, feed_dir))
+
+
+# The archive.
+def duplicate_pgns(spark, feed_dir):
+    """Games whose move text was imported more than once."""
+    return ar.duplicate_pgns(games_table(spark, feed_dir))
+
+
+def opening_book(spark, feed_dir, depth=10):
+    """How often each sequence of first moves was played, and how it scored."""
+    return ar.opening_book(games_table(spark, feed_dir), depth)
+
+
+def player_history(spark, feed_dir):
+    """Who held which name, title and federation from when to when."""
+    return ar.player_history(read_feed(spark, feed_dir, "player_lists"))
 
 
 # Integrity.
@@ -307,7 +329,7 @@ def games_outside_dates(spark, feed_dir):
 
 def key_violations(spark, feed_dir):
     """Counts of duplicate keys and dangling references per table."""
-    return ig.key_violations(players_table(spark, feed_dir), rankings_table(spark, feed_dir),
+    return ig.key_violations(players_table(spark, feed_dir), history_table(spark, feed_dir),
                              tournaments_table(spark, feed_dir),
                              registrations_table(spark, feed_dir), games_table(spark, feed_dir))
 
@@ -325,7 +347,7 @@ def feed_quality(spark, feed_dir):
 # Reports.
 def player_profile(spark, feed_dir):
     """One summary row per player: record, activity, latest month, form."""
-    return rp.player_profile(players_table(spark, feed_dir), rankings_table(spark, feed_dir),
+    return rp.player_profile(players_table(spark, feed_dir), history_table(spark, feed_dir),
                              appearances_table(spark, feed_dir))
 
 
@@ -380,10 +402,9 @@ def bulk_load(spark, feed_dir, as_of=AS_OF):
 
 
 def register_views(spark, feed_dir, as_of=AS_OF):
-    """Register the tables and analyses as views, and report each view's size through SQL."""
+    """Register the tables and analyses as views and return their names; a view runs when it is read."""
     names = _register_views(spark, _all_tables(spark, feed_dir), as_of)
-    return spark.sql(" UNION ALL ".join(
-        f"SELECT '{name}' AS view_name, COUNT(*) AS row_count FROM {name}" for name in names))
+    return spark.sql("SELECT explode(array({})) AS view_name".format(", ".join(f"'{name}'" for name in names)))
 
 
 def _split_by_cutoff(df, column, cutoff=CUTOFF):
@@ -437,7 +458,11 @@ def cascade_delete(spark, feed_dir, as_of=AS_OF):
     _, log_rows = mt.delete_tournaments_audited(tournaments, requests, as_of,
                                                 spark.createDataFrame([], DELETIONS_LOG))
     version = _publish(spark, "cascade_delete", {**after, "deletions_log": log_rows})
-    before = {"tournaments": tournaments, "registrations": registrations, "games": games}
+    return _rows_removed(spark, version, {"tournaments": tournaments, "registrations": registrations, "games": games})
+
+
+def _rows_removed(spark, version, before):
+    """Per table, its rows before and after a deletion that ``version`` holds."""
     parts = []
     for name, df in before.items():
         n_before = df.agg(F.count(F.lit(1)).cast("long")).scalar()
@@ -448,10 +473,19 @@ def cascade_delete(spark, feed_dir, as_of=AS_OF):
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def cascade_delete_players(spark, feed_dir):
+    """Delete the players that removal requests name, with their rankings, registrations and games."""
+    before = {name: df for name, df in _all_tables(spark, feed_dir).items() if name != "tournaments"}
+    after = mt.cascade_delete_players(*before.values(), read_feed(spark, feed_dir, "removal_requests"))
+    version = _publish(spark, "cascade_delete_players", after, RANKINGS_LAYOUT)
+    # Counting needs no ranks, so the history is not numbered a second time.
+    return _rows_removed(spark, version, before | {"rankings": history_table(spark, feed_dir)})
+
+
 def purge_orphan_players(spark, feed_dir):
     """Remove players with neither rating history nor games."""
     players = players_table(spark, feed_dir)
-    rankings = loading.load_rankings(read_feed(spark, feed_dir, "rating_lists"), players)
+    rankings = loading.rating_history(read_feed(spark, feed_dir, "rating_lists"), players)
     kept, removed = mt.purge_orphan_players(players, rankings, games_table(spark, feed_dir))
     version = _publish(spark, "purge_orphan_players", {"players": kept, "purged": removed})
     return _read(spark, version, "purged")
@@ -555,49 +589,49 @@ def outcome_model(spark, feed_dir, split_date=CUTOFF):
                                  split_date, path)
 
 
-# Streaming jobs: each runs its stream over everything available in the feed
-# (trigger availableNow), with its checkpoint under a fresh run folder, and
-# returns the resulting table.
-def _stream_root(spark, job):
-    return new_run_location(warehouse_dir(spark), job)
+# Streaming jobs: each runs its stream over everything that has arrived in the
+# feed and returns the resulting table. ``root`` holds progress and results:
+# a later call with the same root reads only what has arrived since. Without
+# one, the job starts anew in a fresh folder.
+def _stream_root(spark, job, root):
+    return root or new_run_location(warehouse_dir(spark), job)
 
 
 def _feed_pattern(name):
-    return f"{name}.parquet"
+    """Matches the feed itself, be it one file or a folder of part files."""
+    return f"{name}.parque[t]"
+
+
+def _ingest(spark, feed_dir, job, root):
+    return stream_games.run_game_ingest(spark, feed_dir, _stream_root(spark, job, root), _feed_pattern("game_lists"))
 
 
-def stream_game_ingest(spark, feed_dir):
+def stream_game_ingest(spark, feed_dir, root=None):
     """Stream game reports into the games table."""
-    handler = stream_games.run_game_ingest(spark, feed_dir, _stream_root(spark, "stream_game_ingest"),
-                                           _feed_pattern("game_lists"))
-    return handler.games(spark)
+    return _ingest(spark, feed_dir, "stream_game_ingest", root).games(spark)
 
 
-def stream_live_standings(spark, feed_dir):
+def stream_live_standings(spark, feed_dir, root=None):
     """Stream running points and games per tournament and player."""
-    handler = stream_games.run_game_ingest(spark, feed_dir, _stream_root(spark, "stream_live_standings"),
-                                           _feed_pattern("game_lists"))
-    return handler.standings(spark)
+    return _ingest(spark, feed_dir, "stream_live_standings", root).standings(spark)
 
 
-def stream_daily_activity(spark, feed_dir):
+def stream_daily_activity(spark, feed_dir, root=None):
     """Stream games and draws per playing day and time control."""
-    handler = stream_games.run_game_ingest(spark, feed_dir, _stream_root(spark, "stream_daily_activity"),
-                                           _feed_pattern("game_lists"))
-    return handler.activity(spark)
+    return _ingest(spark, feed_dir, "stream_daily_activity", root).activity(spark)
 
 
-def stream_late_games(spark, feed_dir):
+def stream_late_games(spark, feed_dir, root=None):
     """Stream reports that arrive more than a week after play."""
-    out = stream_late.run_late_games(spark, feed_dir, _stream_root(spark, "stream_late_games"),
-                                     _feed_pattern("game_lists"))
-    return spark.read.parquet(out)
+    root = _stream_root(spark, "stream_late_games", root)
+    return stream_late.read_late_games(
+        spark, stream_late.run_late_games(spark, feed_dir, root, _feed_pattern("game_lists")))
 
 
-def stream_rating_sync(spark, feed_dir):
+def stream_rating_sync(spark, feed_dir, root=None):
     """Stream current ratings from arriving rating rows."""
     players = players_table(spark, feed_dir)
-    root = _stream_root(spark, "stream_rating_sync")
+    root = _stream_root(spark, "stream_rating_sync", root)
     out = stream_ratings.run_rating_sync(spark, feed_dir, players, root, _feed_pattern("rating_lists"))
     current = stream_ratings.latest_updates(spark, out)
     publish_tables(spark, {"players": stream_ratings.players_with_current_ratings(players, current)},

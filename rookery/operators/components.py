@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.materialize import materialize
+from rookery.operators.materialize import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,9 +33,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         of = lambda end: labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_label"))
         open_links = materialize(links.join(of("src"), "src").join(of("dst"), "dst").filter("src_label != dst_label"))
         if open_links.isEmpty():
+            discard(links, open_links)
             return labels
         least = F.least("src_label", "dst_label")
         offers = open_links.select(F.explode(F.array("src", "dst", "src_label", "dst_label")).alias("node"), least.alias("component"))
         offered = materialize(labels.union(offers).groupBy("node").agg(F.min("component").alias("component")))
         following = offered.select(F.col("node").alias("component"), F.col("component").alias("_next"))
-        labels = materialize(offered.join(following, "component").select("node", F.col("_next").alias("component")))
+        previous, labels = labels, materialize(offered.join(following, "component").select("node", F.col("_next").alias("component")))
+        discard(previous, open_links, offered)

@@ -20,4 +20,14 @@ def materialize(df: DataFrame) -> DataFrame:
     root = checkpoint_dir(spark) or warehouse_dir(spark)
     path = new_run_location(root, "_intermediate")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored._stored_at = path
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Delete frames that ``materialize`` returned, once nothing that is still to run reads them."""
+    for df in stored:
+        context = df.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(df._stored_at)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

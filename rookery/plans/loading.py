@@ -30,15 +30,14 @@ def load_players(player_lists: DataFrame) -> DataFrame:
     )
 
 
-def ranked_rating_rows(rating_lists: DataFrame, players: DataFrame) -> DataFrame:
-    """Rating rows of known players, each numbered within its month.
+def rating_history(rating_lists: DataFrame, players: DataFrame) -> DataFrame:
+    """Rating rows of known players by month, without the rank that ``load_rankings`` adds.
 
-    Keeps ``received_at`` and ``line_id`` so that jobs on arrival order can use them.
-    Unknown players are dropped before numbering; rank orders by rating
-    descending (nulls last), then player, arrival time and line.
+    Analyses that need no rank read this: it is lazy, so their filters and
+    column choices reach the scan. Keeps ``received_at`` and ``line_id`` so
+    that jobs on arrival order can use them.
     """
-    known = rating_lists.join(players.select("player_id"), "player_id", "left_semi")
-    typed = known.select(
+    return rating_lists.join(players.select("player_id"), "player_id", "left_semi").select(
         "player_id",
         F.col("elo_standard").alias("rating"),
         parse_rating_text("elo_rapid").alias("elo_rapid"),
@@ -48,8 +47,15 @@ def ranked_rating_rows(rating_lists: DataFrame, players: DataFrame) -> DataFrame
         "received_at",
         "line_id",
     )
+
+
+def ranked_rating_rows(rating_lists: DataFrame, players: DataFrame) -> DataFrame:
+    """``rating_history`` with each row numbered within its month.
+
+    Rank orders by rating descending (nulls last), then player, arrival time and line.
+    """
     numbered = number_rows(
-        typed,
+        rating_history(rating_lists, players),
         order_by=[F.col("rating").desc_nulls_last(), F.col("player_id").asc(),
                   F.col("received_at").asc(), F.col("line_id").asc()],
         name="rank",

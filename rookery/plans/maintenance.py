@@ -401,3 +401,23 @@ FROM decided)
 
 
 ADD_GAME_BATCH_SQL = _add_game_batch_sql()
+
+
+def cascade_delete_players(players: DataFrame, rankings: DataFrame, registrations: DataFrame, games: DataFrame,
+                           requests: DataFrame) -> dict[str, DataFrame]:
+    """The four tables without the requested players and every row that names one of them."""
+    gone = requests.select("player_id").filter(F.col("player_id").isNotNull()).join(
+        players.select("player_id"), "player_id", "left_semi").distinct()
+    without = lambda df, column: df.join(gone.withColumnRenamed("player_id", column), column, "left_anti").select(*df.columns)
+    return {"players": without(players, "player_id"), "rankings": without(rankings, "player_id"),
+            "registrations": without(registrations, "player_id"), "games": without(without(games, "white_id"), "black_id")}
+
+
+CASCADE_DELETE_PLAYERS_SQL = """
+SELECT table_name, n AS rows_before, gone AS rows_removed, n - gone AS rows_after FROM (
+  WITH d AS (SELECT player_id FROM players WHERE player_id IN (SELECT player_id FROM removal_requests))
+  SELECT 'players' AS table_name, COUNT(*) AS n, COUNT(*) FILTER (WHERE player_id IN (FROM d)) AS gone FROM players
+  UNION ALL SELECT 'rankings', COUNT(*), COUNT(*) FILTER (WHERE player_id IN (FROM d)) FROM rankings
+  UNION ALL SELECT 'registrations', COUNT(*), COUNT(*) FILTER (WHERE player_id IN (FROM d)) FROM registrations
+  UNION ALL SELECT 'games', COUNT(*), COUNT(*) FILTER (WHERE white_id IN (FROM d) OR black_id IN (FROM d)) FROM games)
+"""

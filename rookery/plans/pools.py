@@ -1,17 +1,11 @@
-"""Player pools: groups of players connected through games, directly or via others.
-
-Connected components are found with the alternating large-star / small-star
-rounds of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(SoCC 2014). Every round is two groupings and two joins over the edge list,
-and the number of rounds grows with the logarithm of the pool size, not its
-diameter. The edge list is checkpointed each round so lineage stays short.
-"""
+"""Player pools: groups of players connected through games, directly or via others."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.operators.components import connected_components
 from rookery.operators.materialize import materialize
 
 
@@ -23,54 +17,12 @@ def game_links(games: DataFrame) -> DataFrame:
                         F.least("white_id", "black_id").alias("dst")).dropDuplicates()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every neighbour larger than a node to the smallest id around that node."""
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"),
-                                                         F.col("src").alias("dst")))
-    smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("_m"))
-    return (both.filter(F.col("dst") > F.col("src")).join(smallest, "src")
-            .select(F.col("dst").alias("src"), F.col("_m").alias("dst")).dropDuplicates())
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("src").agg(F.min("dst").alias("_m"))
-    neighbours = (edges.join(smallest, "src")
-                  .select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
-                  .filter(F.col("src") != F.col("dst")))
-    selves = smallest.select("src", F.col("_m").alias("dst"))
-    return neighbours.union(selves).dropDuplicates()
-
-
-def _fingerprint(edges: DataFrame):
-    row = edges.agg(F.count(F.lit(1)).alias("n"),
-                    F.bit_xor(F.xxhash64("src", "dst")).alias("h"),
-                    F.sum(F.col("dst").cast("decimal(38,0)")).alias("t")).first()
-    return row["n"], row["h"], row["t"]
-
-
-def connected_pools(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """player_id, pool_id (smallest id of the pool) for every id in a link."""
-    edges = materialize(links.select("src", "dst"))
-    previous = None
-    for _ in range(max_rounds):
-        edges = materialize(_small_star(_large_star(edges)))
-        current = _fingerprint(edges)
-        if current == previous:
-            break
-        previous = current
-    else:
-        raise RuntimeError("pools did not converge")
-    # Each edge now points from a member to its pool's smallest id.
-    members = edges.select(F.col("src").alias("player_id"), F.col("dst").alias("pool_id"))
-    roots = edges.select(F.col("dst").alias("player_id"), F.col("dst").alias("pool_id"))
-    return members.union(roots).dropDuplicates(["player_id"])
-
-
 def player_pools(games: DataFrame) -> DataFrame:
     """Every linked id with its pool id and the pool's size."""
-    pools = connected_pools(game_links(games))
-    sizes = pools.groupBy("pool_id").agg(F.count(F.lit(1)).alias("pool_size"))
+    pools = connected_components(game_links(games)).select(
+        F.col("node").alias("player_id"), F.col("component").alias("pool_id"))
+    # Stored, so that Spark can split the join at a pool that holds most players.
+    sizes = materialize(pools.groupBy("pool_id").agg(F.count(F.lit(1)).alias("pool_size")))
     return pools.join(sizes, "pool_id").select("player_id", "pool_id", "pool_size")
 
 

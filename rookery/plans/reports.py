@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.columns import DRAW, age_in_year, period_index
-from rookery.plans.games import RECENT_FORM_SQL, TOURNAMENT_STANDINGS_SQL, recent_form, tournament_standings
+from rookery.plans.games import RECENT_FORM_SQL, recent_form, tournament_standings
 from rookery.plans.integrity import (
     GAMES_OUTSIDE_DATES_SQL, VALIDATE_GAME_REGISTRATIONS_SQL, games_outside_dates,
     validate_game_registrations,
@@ -102,19 +102,6 @@ SELECT p.player_id, p.name, p.country, p.rating,
 FROM players p LEFT JOIN ({recent_form}) f ON f.player_id = p.player_id
 """
 
-TOURNAMENT_REPORT_BODY_SQL = """
-SELECT t.tournament_id, t.name,
-  (SELECT COUNT(*) FROM games g WHERE g.tournament_id = t.tournament_id) AS games,
-  (SELECT COUNT(DISTINCT player_id) FROM appearances a WHERE a.tournament_id = t.tournament_id) AS players,
-  (SELECT CAST(COUNT(*) FILTER (WHERE result = '1/2-1/2') AS DOUBLE) / NULLIF(COUNT(*), 0)
-     FROM games g WHERE g.tournament_id = t.tournament_id) AS draw_rate,
-  (SELECT MIN(player_id) FROM ({standings}) s WHERE s.tournament_id = t.tournament_id
-     AND s.classement = 1) AS winner_id,
-  (SELECT COUNT(*) FROM ({outside}) o WHERE o.tournament_id = t.tournament_id) AS outside_dates,
-  (SELECT COUNT(*) FROM ({unregistered}) u WHERE u.tournament_id = t.tournament_id) AS unregistered
-FROM tournaments t
-"""
-
 COUNTRY_REPORT_BODY_SQL = """
 SELECT p.country, f.name AS federation, f.zone, COUNT(*) AS players, AVG(p.rating) AS elo_moyen,
   COUNT(p.title) AS titled,
@@ -126,8 +113,4 @@ WHERE p.country <> '' GROUP BY p.country, f.name, f.zone
 
 PLAYER_PROFILE_SQL = PLAYER_PROFILE_BODY_SQL.format(recent_form=RECENT_FORM_SQL)
 
-TOURNAMENT_REPORT_SQL = TOURNAMENT_REPORT_BODY_SQL.format(
-    standings=TOURNAMENT_STANDINGS_SQL, outside=GAMES_OUTSIDE_DATES_SQL,
-    unregistered=VALIDATE_GAME_REGISTRATIONS_SQL)
-
 COUNTRY_REPORT_SQL = COUNTRY_REPORT_BODY_SQL.format(country_top=COUNTRY_TOP_SQL)

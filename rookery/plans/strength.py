@@ -8,13 +8,13 @@ listed rating, or 1500):
     p = 1 / (1 + 10^((r_black - r_white) / 400)).
 
 The objective is strictly concave, so Newton's method converges to the unique
-maximiser. Its Hessian is a weighted graph Laplacian plus a diagonal, so each
+maximiser once a step that overshoots is shortened until the objective rises. Its Hessian is a weighted graph Laplacian plus a diagonal, so each
 Newton system is solved inexactly with Jacobi-preconditioned conjugate
 gradients (truncated Newton). A matrix-vector product is one join of the
-per-side game list with the vector on the opponent and one grouping by
-player. The per-side list is materialised once per Newton step and the
-player vector is checkpointed after every product, so plans stay shallow; only scalars
-(step sizes and norms) reach the driver.
+pairing list with the vector on the opponent and one grouping by player;
+repeated games of a pair are one weighted row. Vectors are stored after every
+product, so plans stay shallow, and deleted once the next one is there; only
+scalars (step sizes, norms and objectives) reach the driver.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.columns import VALID_RESULTS, white_score
-from rookery.operators.materialize import materialize
+from rookery.operators.materialize import discard, materialize
 
 K = math.log(10) / 400.0
 DEFAULT_ANCHOR = 1500.0
@@ -55,30 +55,45 @@ def _scalars(df: DataFrame, **exprs) -> dict[str, float]:
     return {n: float(row[n] or 0.0) for n in exprs}
 
 
+def _objective(pairings: DataFrame, state: DataFrame, lam: float, shares: list[float]) -> list[float]:
+    """The objective at ``r + share * x`` for each share, in one pass over the pairings."""
+    own = state.select("player_id", F.col("r").alias("_r"), F.col("x").alias("_x"))
+    other = state.select(F.col("player_id").alias("opponent_id"), F.col("r").alias("_ro"), F.col("x").alias("_xo"))
+    gap = lambda t: (F.col("_ro") - F.col("_r") + t * (F.col("_xo") - F.col("_x"))) * K
+    # ln p = -ln(1 + e^gap), written so that a wide gap does not overflow.
+    ln_p = lambda t: -(F.greatest(gap(t), F.lit(0.0)) + F.log1p(F.exp(-F.abs(gap(t)))))
+    fit = (pairings.join(own, "player_id").join(other, "opponent_id")
+           .agg(*[F.sum(F.col("score") * ln_p(t)).alias(f"t{i}") for i, t in enumerate(shares)]).first())
+    prior = state.agg(*[F.sum(F.pow(F.col("r") + t * F.col("x") - F.col("m"), 2)).alias(f"t{i}")
+                        for i, t in enumerate(shares)]).first()
+    return [fit[i] - prior[i] * lam / 2 for i in range(len(shares))]
+
+
 def fit_strengths(games: DataFrame, players: DataFrame, prior_sd: float = PRIOR_SD,
-                  tol: float = 1e-4, max_newton: int = 50, max_cg: int = 500,
-                  cg_forcing: float = 0.1) -> DataFrame:
+                  tol: float = 1e-4, cg_forcing: float = 0.1) -> DataFrame:
     """player_id, strength and games for every id in a used game.
 
-    Stops when the largest Newton step is below ``tol`` rating points.
+    Stops when the largest step is below ``tol`` rating points, however many
+    steps that takes. Raises ArithmeticError if a larger step cannot improve
+    the objective any more.
     """
     lam = 1.0 / (prior_sd * prior_sd)
-    sides = materialize(game_sides(used_games(games)))
-    anchors = (sides.groupBy("player_id").agg(F.count(F.lit(1)).alias("games"))
+    pairings = materialize(game_sides(used_games(games)).groupBy("player_id", "opponent_id")
+                           .agg(F.sum("score").alias("score"), F.count(F.lit(1)).alias("n")))
+    anchors = (pairings.groupBy("player_id").agg(F.sum("n").alias("games"))
                .join(players.select("player_id", "rating"), "player_id", "left")
                .select("player_id", "games",
                        F.coalesce(F.col("rating").cast("double"), F.lit(DEFAULT_ANCHOR)).alias("m")))
     state = materialize(anchors.withColumn("r", F.col("m")))
-
-    for _ in range(max_newton):
+    while True:
         own = state.select("player_id", F.col("r").alias("_r"))
         opp = state.select(F.col("player_id").alias("opponent_id"), F.col("r").alias("_ro"))
-        p = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("_ro") - F.col("_r")) / 400.0))
+        p = 1.0 / (1.0 + F.exp((F.col("_ro") - F.col("_r")) * K))
         weighted = materialize(
-            sides.join(own, "player_id").join(opp, "opponent_id")
-            .select("player_id", "opponent_id", (K * K * p * (1.0 - p)).alias("w"),
-                    (K * (F.col("score") - p)).alias("gt")))
-        vec = materialize(
+            pairings.join(own, "player_id").join(opp, "opponent_id")
+            .select("player_id", "opponent_id", (K * K * p * (1.0 - p) * F.col("n")).alias("w"),
+                    (K * (F.col("score") - F.col("n") * p)).alias("gt")))
+        stored = vec = materialize(
             weighted.groupBy("player_id").agg(F.sum("gt").alias("_g"), F.sum("w").alias("_w"))
             .join(state, "player_id")
             .select("player_id", "games", "m", "r",
@@ -89,17 +104,15 @@ def fit_strengths(games: DataFrame, players: DataFrame, prior_sd: float = PRIOR_
             .withColumn("d", F.col("z")))
         s = _scalars(vec, rz=F.sum(F.col("res") * F.col("z")), rr=F.sum(F.col("res") * F.col("res")))
         rz, g_norm = s["rz"], math.sqrt(s["rr"])
-        if g_norm == 0.0:
-            break
-        for _ in range(max_cg):
-            # (A d)_i = dg_i d_i - sum over i's games of w * d_opponent. The
-            # product is checkpointed so the plan stays one step deep.
+        while rz > 0.0:
+            # (A d)_i = dg_i d_i - sum over i's games of w * d_opponent.
             pulled = (weighted.join(vec.select(F.col("player_id").alias("opponent_id"),
                                                F.col("d").alias("_do")), "opponent_id")
                       .groupBy("player_id").agg(F.sum(F.col("w") * F.col("_do")).alias("_wd")))
-            vec = materialize(vec.join(pulled, "player_id")
-                              .withColumn("ad", F.col("dg") * F.col("d") - F.col("_wd"))
-                              .drop("_wd"))
+            previous, stored = stored, materialize(
+                vec.join(pulled, "player_id").withColumn("ad", F.col("dg") * F.col("d") - F.col("_wd")).drop("_wd"))
+            discard(previous)
+            vec = stored
             curvature = _scalars(vec, dad=F.sum(F.col("d") * F.col("ad")))["dad"]
             if curvature <= 0.0:
                 break
@@ -109,14 +122,25 @@ def fit_strengths(games: DataFrame, players: DataFrame, prior_sd: float = PRIOR_
                    .withColumn("z", F.col("res") / F.col("dg")).drop("ad"))
             s = _scalars(vec, rz=F.sum(F.col("res") * F.col("z")),
                          rr=F.sum(F.col("res") * F.col("res")))
-            if math.sqrt(s["rr"]) <= cg_forcing * g_norm or s["rz"] == 0.0:
+            if math.sqrt(s["rr"]) <= cg_forcing * g_norm:
                 break
             vec = vec.withColumn("d", F.col("z") + (s["rz"] / rz) * F.col("d"))
             rz = s["rz"]
         step = _scalars(vec, step=F.max(F.abs("x")))["step"]
-        state = materialize(vec.select("player_id", "games", "m",
-                                       (F.col("r") + F.col("x")).alias("r")))
+        share = 1.0
+        if step >= tol:
+            shares = [0.0] + [0.5 ** k for k in range(12)]
+            at = _objective(pairings, vec, lam, shares)
+            best = max(range(len(shares)), key=lambda i: at[i])
+            share = shares[best]
+            # Close to the maximum, the objective can no longer tell small steps apart.
+            if share == 0.0 and step < 1.0:
+                share = 1.0
+            elif share == 0.0:
+                raise ArithmeticError(f"no step improves the strengths; the largest change left is {step:.3g}")
+        previous, state = state, materialize(vec.select("player_id", "games", "m", (F.col("r") + share * F.col("x")).alias("r")))
+        discard(previous, weighted, stored)
         if step < tol:
-            break
-    return state.select("player_id", F.col("r").alias("strength"),
-                        F.col("games").cast("long").alias("games"))
+            discard(pairings)
+            return state.select("player_id", F.col("r").alias("strength"),
+                                F.col("games").cast("long").alias("games"))

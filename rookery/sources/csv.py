@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rookery.functions.columns import parse_rating_text
+from rookery.functions.columns import parse_rating_text, plain_number
 
 
 def _as_text(schema: T.StructType) -> T.StructType:
@@ -27,8 +27,8 @@ def _typed(column: str, dtype: T.DataType):
     text = F.trim(F.col(column))
     text = F.when(text != "", text)
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        number = text.try_cast("double")
-        return F.when(~F.isnan(number), number).try_cast(dtype)
+        # Whole numbers are read as they are; a double would round long ids.
+        return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(dtype)).otherwise(plain_number(text).try_cast(dtype))
     if isinstance(dtype, T.BooleanType):
         return F.when(text.isin("1", "true", "TRUE", "True"), F.lit(True)).when(
             text.isin("0", "false", "FALSE", "False"), F.lit(False))
@@ -39,7 +39,7 @@ def _typed(column: str, dtype: T.DataType):
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """One CSV file or folder, header skipped, columns bound by position and typed."""
-    raw = spark.read.schema(_as_text(schema)).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.schema(_as_text(schema)).option("header", True).option("escape", '"').option("mode", "PERMISSIVE").csv(path)
     return raw.select(*[_typed(f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,16 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table, empty if nothing has been written there yet. Any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def publication_log(root: str) -> str:
     return f"{root.rstrip('/')}/_published"
 
@@ -49,10 +60,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest published version folder, or None before the first publication."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(publication_log(root))
-    except Exception:
-        return None
+    log = read_if_written(spark, publication_log(root), LOG_SCHEMA)
     row = log.orderBy(F.col("published_at").desc(), F.col("version").desc()).select("version").first()
     return row["version"] if row else None
 

@@ -32,6 +32,7 @@ from rookery.functions.columns import DRAW
 from rookery.operators.appearances import appearances
 from rookery.plans.loading import GAME_COLUMNS, game_columns
 from rookery.schemas import GAME_LISTS, GAMES
+from rookery.sources.tables import read_if_written
 
 # Reported game ids stay far below this; ids assigned to reports without one
 # are this base plus the report's line id.
@@ -43,19 +44,16 @@ ID_RANGE = 1 << 20  # ids per partition of the recorded-id index
 
 def read_game_feed(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
                    files_per_batch: int | None = None) -> DataFrame:
-    """The game feed as a stream: the Parquet files of ``folder`` matching ``file_pattern``."""
-    reader = spark.readStream.schema(GAME_LISTS).option("pathGlobFilter", file_pattern)
+    """The game feed as a stream: the Parquet files, or folders of them, in ``folder`` that match ``file_pattern``."""
+    reader = spark.readStream.schema(GAME_LISTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_pattern}")
 
 
 def _recorded(spark: SparkSession, path: str, schema: T.StructType, before: int) -> DataFrame:
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], full)
+    df = read_if_written(spark, path, full)
     return df.filter(F.col(BATCH) < before)
 
 

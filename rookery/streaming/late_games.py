@@ -1,10 +1,9 @@
 """Flag game reports that arrive more than a week after the game was played.
 
-A stateless filter followed by a streaming deduplication of exact repeated
-lines. Copies of a line share its arrival time, and the feed arrives in
-arrival-time order, so a watermark on ``received_at`` bounds the state: once
-the watermark has passed a line's arrival time, no copy of it can follow.
-The Parquet file sink commits each batch once, so restarts add no rows.
+The stream is a plain filter without state, so no report is dropped for
+arriving out of order, and batches of any size give the same rows. Exactly
+repeated lines are appended as they come and read as one. The Parquet file
+sink commits each batch once, so restarts add no rows.
 """
 
 from __future__ import annotations
@@ -15,17 +14,10 @@ from pyspark.sql import functions as F
 from rookery.streaming.games import read_game_feed
 
 
-def late_reports(feed: DataFrame, max_days: int = 7, lateness: str = "1 hour") -> DataFrame:
+def late_reports(feed: DataFrame, max_days: int = 7) -> DataFrame:
     days = F.datediff(F.to_date("received_at"), F.col("played_on"))
-    # Watermarks need a zoned timestamp; arrival times are UTC wall-clock values.
-    return (feed.withColumn("days_late", days)
-            .filter(F.col("days_late") > max_days)
-            .withColumn("_arrived", F.to_utc_timestamp(F.col("received_at").cast("timestamp"),
-                                                        "UTC"))
-            .withWatermark("_arrived", lateness)
-            .dropDuplicates(["line_id", "_arrived"])
-            .select("line_id", "game_id", "tournament_id", "played_on", "received_at",
-                    F.col("days_late").cast("int")))
+    return (feed.withColumn("days_late", days.cast("int")).filter(F.col("days_late") > max_days)
+            .select("line_id", "game_id", "tournament_id", "played_on", "received_at", "days_late"))
 
 
 def run_late_games(spark: SparkSession, folder: str, root: str, file_pattern: str = "*.parquet",
@@ -40,6 +32,11 @@ def run_late_games(spark: SparkSession, folder: str, root: str, file_pattern: st
     return out
 
 
+def read_late_games(spark: SparkSession, path: str) -> DataFrame:
+    """One row per late line."""
+    return spark.read.parquet(path).dropDuplicates(["line_id"])
+
+
 LATE_GAMES_SQL = """
 SELECT DISTINCT line_id, game_id, tournament_id, played_on, received_at,
        CAST(CAST(received_at AS DATE) - played_on AS INTEGER) AS days_late

@@ -19,11 +19,11 @@ from rookery.schemas import RATING_LISTS
 
 def read_rating_feed(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
                      files_per_batch: int | None = None) -> DataFrame:
-    """The rating feed as a stream: the Parquet files of ``folder`` matching ``file_pattern``."""
-    reader = spark.readStream.schema(RATING_LISTS).option("pathGlobFilter", file_pattern)
+    """The rating feed as a stream: the Parquet files, or folders of them, in ``folder`` that match ``file_pattern``."""
+    reader = spark.readStream.schema(RATING_LISTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_pattern}")
 
 
 def current_ratings(feed: DataFrame, players: DataFrame) -> DataFrame:

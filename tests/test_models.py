@@ -68,6 +68,28 @@ def test_strengths_match_the_exact_maximiser(spark):
     assert max(abs(got[p] - want[p]) for p in want) < 1e-3
 
 
+def test_lopsided_scores_converge(spark):
+    """An unlisted player beats 50 opponents rated 2000; full steps would overshoot and swing."""
+    games = _games(spark, [(1, i, "1-0") for i in range(100, 150)])
+    players = spark.createDataFrame([(i, "P", None, "X", 2000, None, None, None, None) for i in range(100, 150)], PLAYERS)
+    got = {r.player_id: r.strength for r in fit_strengths(games, players).collect()}
+    # Opponents give way as well, so this lies below what fixed opponents would yield.
+    want = _damped_strengths(50)
+    assert abs(got[1] - want[0]) < 1e-3 and abs(got[100] - want[1]) < 1e-3
+
+
+def _damped_strengths(n):
+    """By symmetry two unknowns: bisect on the winner's strength, whose pull by the prior fixes the losers'."""
+    k, lam = math.log(10) / 400, 1 / 200 ** 2
+    low, high = 1500.0, 5000.0
+    for _ in range(200):
+        r = (low + high) / 2
+        loser = 2000 - (r - 1500) / n  # the gradients of all games sum to nothing
+        pull = n * k * (1 - 1 / (1 + 10 ** ((loser - r) / 400))) - lam * (r - 1500)
+        low, high = (r, high) if pull > 0 else (low, r)
+    return r, loser
+
+
 def test_sketches_within_bounds(spark, data_root):
     feed = os.path.join(data_root, "sf0.01")
     apps = jobs.appearances(spark, feed)

@@ -8,9 +8,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from compare import rows
+from rookery import jobs
 from rookery.plans.loading import load_games
 from rookery.sources.feeds import read_feed
 from rookery.streaming.games import ASSIGNED_ID_BASE, run_game_ingest
+from rookery.streaming.late_games import read_late_games, run_late_games
 
 
 def _split_feed(feed_dir: str, out_dir: str, parts: int) -> None:
@@ -51,3 +53,22 @@ def test_restart_resumes_without_loss_or_duplicates(spark, data_root, scratch):
     assert len({r.game_id for r in got}) == len(got)
     assert _comparable(got) == _comparable([tuple(r) if r.game_id <= top else
                                             (ASSIGNED_ID_BASE,) + tuple(r)[1:] for r in want])
+
+
+def test_one_file_and_shuffled_parts_and_small_batches_agree(spark, data_root, scratch):
+    """The feed as one file, as a folder of part files, and one file per batch; a second call reads only what is new."""
+    whole = os.path.join(data_root, "sf0.001")
+    split = os.path.join(scratch, "split")
+    for name in ("game_lists", "rating_lists"):
+        feed = spark.read.parquet(f"{whole}/{name}.parquet")
+        feed.repartition(4, "line_id").write.parquet(f"{split}/{name}.parquet")
+    spark.read.parquet(f"{whole}/player_lists.parquet").write.parquet(f"{split}/player_lists.parquet")
+    for name in ("stream_late_games", "stream_live_standings", "stream_daily_activity", "stream_rating_sync"):
+        job = getattr(jobs, name)
+        want = rows(job(spark, whole).collect())
+        root = os.path.join(scratch, name)
+        assert want and rows(job(spark, split, root).collect()) == want, name
+        assert rows(job(spark, split, root).collect()) == want, name
+    assert jobs.stream_game_ingest(spark, split).count() == jobs.load_games(spark, whole).count()
+    path = run_late_games(spark, split, os.path.join(scratch, "small"), "game_lists.parque[t]", files_per_batch=1)
+    assert rows(read_late_games(spark, path).collect()) == rows(jobs.stream_late_games(spark, whole).collect())
