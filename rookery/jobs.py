@@ -28,7 +28,7 @@ from rookery.plans.views import register_views as _register_views
 from rookery.schemas import DELETIONS_LOG, TABLES
 from rookery.session import new_run_location, warehouse_dir
 from rookery.sources.feeds import read_feed
-from rookery.sources.tables import publish_tables
+from rookery.sources.tables import current_tables, publish_tables
 from rookery.streaming import games as stream_games
 from rookery.streaming import late_games as stream_late
 from rookery.streaming import ratings as stream_ratings
@@ -556,6 +556,60 @@ def add_game_batch(spark, feed_dir, cutoff=CUTOFF, as_of=AS_OF, strict=False):
     return _read(spark, version, "decisions")
 
 
+def _archived_month(tables, _, as_of):
+    new_rows = hi.monthly_archive(tables["players"], tables["rankings"], as_of)
+    return {"rankings": tables["rankings"].unionByName(new_rows)}
+
+
+def _admitted_players(tables, feed, _):
+    decisions, new_players = mt.add_players(tables["players"], feed("player_signups"))
+    return {"players": tables["players"].unionByName(new_players),
+            "refused_signups": decisions.filter(F.col("status") == "rejected")}
+
+
+def _deleted_tournaments(tables, feed, as_of):
+    requests = feed("removal_requests")
+    spark = requests.sparkSession
+    log = tables["deletions_log"] if "deletions_log" in tables else spark.createDataFrame([], DELETIONS_LOG)
+    _, log_rows = mt.delete_tournaments_audited(tables["tournaments"], requests, as_of, log)
+    return mt.cascade_delete(tables["tournaments"], tables["registrations"], tables["games"], requests) | {
+        "deletions_log": log.unionByName(log_rows)}
+
+
+# Each step takes the current tables, a feed reader and the day, and returns the tables that it changes.
+STATE_STEPS = {
+    "add_players": _admitted_players,
+    "seed_tournament": lambda tables, feed, as_of: {
+        "registrations": tables["registrations"].unionByName(mt.seed_tournament(tables["players"]))},
+    "adjust_ratings": lambda tables, feed, as_of: {"players": mt.adjust_ratings(tables["players"], feed("rating_adjustments"))},
+    "remove_registrations": lambda tables, feed, as_of: {
+        "registrations": mt.remove_registrations(tables["registrations"], feed("removal_requests"))},
+    "cascade_delete": _deleted_tournaments,
+    "monthly_archive": _archived_month,
+}
+
+
+def change_state(spark, feed_dir, state, job, as_of=AS_OF):
+    """Run one maintenance job on the tables published under ``state`` and publish what it changes there in one step."""
+    changed = STATE_STEPS[job](current_tables(spark, state), lambda name: read_feed(spark, feed_dir, name), as_of)
+    publish_tables(spark, changed, state)
+
+
+def maintenance_run(spark, feed_dir, state=None, as_of=AS_OF):
+    """Load all tables, then run the maintenance jobs one after another on them; report the sizes after each step."""
+    state = state or new_run_location(warehouse_dir(spark), "maintenance_run")
+    publish_tables(spark, _all_tables(spark, feed_dir), state)
+    reports = []
+    for step, job in enumerate(["bulk_load", *STATE_STEPS, "monthly_archive"]):
+        if step:
+            change_state(spark, feed_dir, state, job, as_of)
+        tables = current_tables(spark, state)
+        sizes = [tables[name].agg(F.count(F.lit(1)).cast("long")).scalar().alias(name) for name in TABLES]
+        total = tables["players"].agg(F.sum("rating").cast("long")).scalar().alias("rating_total")
+        reports.append(spark.range(1).select(F.lit(step).alias("step"), F.lit(job).alias("job"), *sizes, total))
+    return reduce(lambda a, b: a.unionByName(b), reports)
+
+
 # Graph, sketches and models.
 def player_pools(spark, feed_dir):
     """Pools of players connected through games."""

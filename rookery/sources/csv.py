@@ -50,6 +50,46 @@ def csv_multi_scan(spark: SparkSession, paths: list[str], schema: T.StructType,
     return reduce(DataFrame.unionByName, parts)
 
 
+def _in_file_order(raw: DataFrame, day) -> list:
+    """Stand-ins for arrival time and line number, which the files lack.
+
+    Lines of one file arrive together, in the order in which they are read;
+    a later file arrives later.
+    """
+    order = F.col("source_order").cast("long") if "source_order" in raw.columns else F.lit(0).cast("long")
+    arrived = F.date_add(F.to_date(F.lit(day)), order.cast("int")).cast("timestamp_ntz")
+    return [arrived.alias("received_at"), F.monotonically_increasing_id().alias("line_id")]
+
+
+def rating_lists_from_csv(raw: DataFrame, day="2000-01-01") -> DataFrame:
+    """Rating CSV rows in the rating-list feed layout."""
+    return raw.select("player_id", F.trim("date").try_cast("date").alias("list_date"),
+                      parse_rating_text("elo_standard").alias("elo_standard"), "elo_rapid", "elo_blitz", *_in_file_order(raw, day))
+
+
+def tournament_lists_from_csv(raw: DataFrame, day="2000-01-01") -> DataFrame:
+    """Tournament CSV rows in the announcement feed layout."""
+    return raw.select("tournament_id", "name", "city", "country", F.trim("start_date").try_cast("date").alias("start_date"),
+                      F.trim("end_date").try_cast("date").alias("end_date"), *_in_file_order(raw, day))
+
+
+def registration_lists_from_csv(raw: DataFrame, day="2000-01-01") -> DataFrame:
+    """Registration CSV rows in the registration feed layout; flags may be printed as numbers or words."""
+    flag = lambda c: F.when(F.lower(F.trim(c)).isin("1", "true"), 1).when(F.lower(F.trim(c)).isin("0", "false"), 0).alias(c)
+    return raw.select("tournament_id", F.col("fide_id").alias("player_id"),
+                      F.trim("registration_date").try_cast("date").alias("registration_date"),
+                      parse_rating_text("seed").alias("seed"), flag("bye"), flag("fee_paid"), *_in_file_order(raw, day))
+
+
+def game_lists_from_csv(raw: DataFrame, day="2000-01-01") -> DataFrame:
+    """Game CSV rows in the game-report feed layout; the files hold no round, board or move text."""
+    return raw.select("game_id", "tournament_id", F.trim("date").try_cast("date").alias("played_on"),
+                      F.col("joueur_blanc_id").alias("white_id"), F.col("joueur_noir_id").alias("black_id"),
+                      F.col("resultat").alias("result"), F.col("format").alias("time_control"),
+                      F.lit(None).cast("int").alias("round"), F.lit(None).cast("int").alias("board"),
+                      F.lit(None).cast("string").alias("pgn"), *_in_file_order(raw, day))
+
+
 def player_lists_from_csv(raw: DataFrame, list_dates: list) -> DataFrame:
     """Player CSV rows (read with ``csv_multi_scan``) in the player-list feed layout.
 

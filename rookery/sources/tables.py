@@ -58,6 +58,18 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     return version
 
 
+def current_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The newest published version of every table under ``root``.
+
+    A publication may hold some of the tables only; the others stay as the
+    last publication that held them left them.
+    """
+    log = read_if_written(spark, publication_log(root), LOG_SCHEMA)
+    newest = (log.select(F.explode("tables").alias("name"), F.struct("published_at", "version").alias("v"))
+              .groupBy("name").agg(F.max("v").alias("v")).select("name", "v.version"))
+    return {row.name: spark.read.parquet(f"{row.version}/{row.name}") for row in newest.collect()}  # one row per table
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest published version folder, or None before the first publication."""
     log = read_if_written(spark, publication_log(root), LOG_SCHEMA)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rookery import jobs
+from rookery.sources.tables import current_tables
 from rookery.plans import history, maintenance
 from rookery.schemas import GAME_LISTS, PLAYERS, RANKINGS, REGISTRATIONS
 
@@ -105,3 +106,24 @@ def test_strict_game_batch_raises_before_writing(spark, data_root, scratch):
         assert not os.path.exists(os.path.join(scratch, "add_game_batch"))
     finally:
         spark.conf.unset("rookery.warehouse.dir")
+
+
+def test_jobs_on_one_state_see_earlier_changes(spark, data_root, scratch):
+    feed, state = os.path.join(data_root, "odd"), os.path.join(scratch, "state")
+    steps = {(r.step, r.job): r for r in jobs.maintenance_run(spark, feed, state).collect()}
+    first, admitted, archived = steps[0, "bulk_load"], steps[1, "add_players"], steps[6, "monthly_archive"]
+    accepted = jobs.add_players(spark, feed).filter("status = 'accepted'")
+    assert admitted.players == first.players + accepted.count() > first.players
+    assert steps[2, "seed_tournament"].registrations == first.registrations + 8
+    deleted = {r.table_name: r.rows_removed for r in jobs.cascade_delete(spark, feed).collect()}
+    assert steps[5, "cascade_delete"].games == first.games - deleted["games"]
+    # Everyone has a row for the month afterwards, new players included; a second run adds none.
+    assert archived.rankings > first.rankings and steps[7, "monthly_archive"].rankings == archived.rankings
+    tables = current_tables(spark, state)
+    may = tables["rankings"].filter("year = 2025 AND month = 5").select("player_id")
+    assert tables["players"].select("player_id").subtract(may).count() == 0
+    # An accepted player with a correction shows both changes.
+    delta = {r.player_id: r.d for r in jobs.read_feed(spark, feed, "rating_adjustments").groupBy("player_id").agg({"delta": "sum"}).toDF("player_id", "d").collect()}
+    now = {r.player_id: r.rating for r in tables["players"].collect()}
+    signed = jobs.read_feed(spark, feed, "player_signups").join(accepted.select("signup_id"), "signup_id", "left_semi").collect()
+    assert all(now[r.player_id] == (None if r.rating is None else r.rating + delta.get(r.player_id, 0)) for r in signed)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from rookery.plans import loading
 from rookery.plans.loading import load_players
-from rookery.schemas import PLAYERS, PLAYERS_CSV, RATINGS_CSV
-from rookery.sources.csv import csv_multi_scan, csv_scan, player_lists_from_csv
+from rookery.schemas import GAMES_CSV, PLAYERS, PLAYERS_CSV, RATINGS_CSV, REGISTRATIONS_CSV, TOURNAMENTS_CSV
+from rookery.sources.csv import (
+    csv_multi_scan, csv_scan, game_lists_from_csv, player_lists_from_csv, rating_lists_from_csv,
+    registration_lists_from_csv, tournament_lists_from_csv,
+)
 from rookery.sources.tables import current_version, publish_tables, read_published
 
 
@@ -22,6 +27,34 @@ def test_csv_position_binding_and_dirty_numbers(spark, scratch):
         (101, "2025-03-01", "2654.0", " 2600.0 ", None), (102, "2025-03-01", "2500", None, "abc")]
 
 
+def test_all_csv_layouts_reach_the_load_jobs(spark, scratch):
+    # Made-up lines: quotes and a comma in a cell, CRLF ends, an id too long for a double, broken and empty cells.
+    texts = {
+        "ratings": "a,b,c,d,e\r\n9007199254740993,2025-03-01,2654.0,2600d, 2500 \r\n5,2025-03-01,2700,,\r\n",
+        "tournaments": 'a,b,c,d,e,f\r\n7,"Open ""A"", Lyon",Lyon,FRA,2025-03-01,2025-03-09\r\n8,Blitz,,,2025-04-01,\r\n',
+        "registrations": "a,b,c,d,e,f\n7,5,2025-02-01,1,0,1\n7,6,,,1,false\n",
+        "games": "a,b,c,d,e,f,g\n1,7,2025-03-02,5,6,0.5-0.5,Classique\n,7,2025-03-03,6,,*,\n1,7,2025-03-02,5,6,1-0,Classique\n",
+    }
+    layouts = {"ratings": RATINGS_CSV, "tournaments": TOURNAMENTS_CSV, "registrations": REGISTRATIONS_CSV, "games": GAMES_CSV}
+    raw = {}
+    for name, text in texts.items():
+        with open(os.path.join(scratch, f"{name}.csv"), "w", newline="") as f:
+            f.write(text)
+        raw[name] = csv_scan(spark, os.path.join(scratch, f"{name}.csv"), layouts[name])
+    day = dt.date
+    got = lambda df: sorted((tuple(r) for r in df.collect()), key=str)
+    players = spark.createDataFrame([(i, "P", None, None, None, None, None, None, None) for i in (5, 9007199254740993)], PLAYERS)
+    assert got(loading.load_rankings(rating_lists_from_csv(raw["ratings"]), players)) == [
+        (5, 2700, None, None, 1, 3, 2025), (9007199254740993, 2654, None, 2500, 2, 3, 2025)]
+    assert got(loading.load_tournaments(tournament_lists_from_csv(raw["tournaments"]))) == [
+        (7, 'Open "A", Lyon', "Lyon", "FRA", day(2025, 3, 1), day(2025, 3, 9)), (8, "Blitz", None, None, day(2025, 4, 1), None)]
+    assert got(loading.load_registrations(registration_lists_from_csv(raw["registrations"]))) == [
+        (7, 5, day(2025, 2, 1), 1, 0, True), (7, 6, None, None, 1, False)]
+    assert got(loading.load_games(game_lists_from_csv(raw["games"]))) == [
+        (1, 7, day(2025, 3, 2), 5, 6, "1/2-1/2", "Classique", None, None, None),
+        (2, 7, day(2025, 3, 3), 6, None, "*", None, None, None, None)]
+
+
 def test_csv_multi_scan_keeps_file_order(spark, scratch):
     paths = []
     for i, rating in enumerate(["2000", "2100"]):
