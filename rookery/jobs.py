@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.operators.appearances import appearances as _appearances
+from rookery.operators.materialize import materialize
 from rookery.plans import archive as ar
 from rookery.plans import games as g
 from rookery.plans import history as hi
@@ -41,6 +42,15 @@ def players_table(spark: SparkSession, feed_dir: str) -> DataFrame:
     return loading.load_players(read_feed(spark, feed_dir, "player_lists"))
 
 
+def stored_players(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The players table, written once, for joins with raw games.
+
+    Spark can split such a join where one player has a large share of the
+    games only if the players are not computed inside the same plan.
+    """
+    return materialize(players_table(spark, feed_dir))
+
+
 def rankings_table(spark: SparkSession, feed_dir: str) -> DataFrame:
     return loading.load_rankings(read_feed(spark, feed_dir, "rating_lists"),
                                  players_table(spark, feed_dir))
@@ -329,7 +339,7 @@ def games_outside_dates(spark, feed_dir):
 
 def key_violations(spark, feed_dir):
     """Counts of duplicate keys and dangling references per table."""
-    return ig.key_violations(players_table(spark, feed_dir), history_table(spark, feed_dir),
+    return ig.key_violations(stored_players(spark, feed_dir), history_table(spark, feed_dir),
                              tournaments_table(spark, feed_dir),
                              registrations_table(spark, feed_dir), games_table(spark, feed_dir))
 
@@ -639,7 +649,7 @@ def strength_fit(spark, feed_dir):
 def outcome_model(spark, feed_dir, split_date=CUTOFF):
     """Train an outcome model on earlier games and score later ones."""
     path = new_run_location(warehouse_dir(spark), "outcome_model")
-    return outcome.outcome_model(games_table(spark, feed_dir), players_table(spark, feed_dir),
+    return outcome.outcome_model(games_table(spark, feed_dir), stored_players(spark, feed_dir),
                                  split_date, path)
 
 
