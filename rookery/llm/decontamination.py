@@ -46,7 +46,7 @@ def words(text: str | None) -> list[str]:
 _ASCII_LOWER = {c: c + 32 for c in range(65, 91)}
 
 
-def test_strings(text: str | None, size: int = WINDOW_WORDS) -> set[bytes]:
+def search_strings(text: str | None, size: int = WINDOW_WORDS) -> set[bytes]:
     """The runs of ``size`` words of an item, or all of its words if there are fewer."""
     w = words(text)
     return {f" {' '.join(w[i:i + size])} ".encode() for i in range(max(1, len(w) - size + 1))} if w else set()
@@ -165,7 +165,7 @@ def pattern_blocks(benchmark: DataFrame, window: int, block_windows: int) -> Ite
     """Test strings and the ids of their items, a bounded number at a time."""
     sources: dict[bytes, set[str]] = defaultdict(set)
     for item_id, text in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        for string in test_strings(text, window):
+        for string in search_strings(text, window):
             sources[string].update([] if item_id is None else [item_id])
         if len(sources) >= block_windows:
             yield dict(sources)
@@ -176,7 +176,7 @@ def pattern_blocks(benchmark: DataFrame, window: int, block_windows: int) -> Ite
 _FOUND = "doc_id long, n_words long, n_hit long, hits binary, items array<string>"
 
 
-def _searcher(block, window_block_is_last: bool):
+def _searcher(block, is_last: bool):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         patterns = block.value
         for batch in batches:
@@ -196,12 +196,12 @@ def _searcher(block, window_block_is_last: bool):
                         if before:
                             flags = flags | np.unpackbits(np.frombuffer(before, np.uint8), count=len(flags)).astype(bool)
                             n_hit[i] = flags.sum()
-                        hits[i] = None if window_block_is_last else np.packbits(flags).tobytes()
+                        hits[i] = None if is_last else np.packbits(flags).tobytes()
                     items.append(names + (earlier_items[start + i].as_py() or []))
                 columns = [batch.column("doc_id").slice(start, end - start), pa.array(n_words, pa.int64()),
                            pa.array(n_hit, pa.int64()), pa.array(hits, pa.binary()), pa.array(items, pa.list_(pa.string()))]
                 names = ["doc_id", "n_words", "n_hit", "hits", "items"]
-                if not window_block_is_last:
+                if not is_last:
                     columns.append(batch.column("text").slice(start, end - start))
                     names.append("text")
                 yield pa.RecordBatch.from_arrays(columns, names)
