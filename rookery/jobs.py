@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rookery.operators.appearances import appearances as _appearances
 from rookery.operators.materialize import materialize
 from rookery.plans import archive as ar
+from rookery.plans import elo
 from rookery.plans import games as g
 from rookery.plans import history as hi
 from rookery.plans import integrity as ig
@@ -620,6 +621,15 @@ def maintenance_run(spark, feed_dir, state=None, as_of=AS_OF):
     return reduce(lambda a, b: a.unionByName(b), reports)
 
 
+def monthly_elo(spark, feed_dir):
+    """Compute the monthly rating lists from the games, and carry the newest ratings over to the players."""
+    root = new_run_location(warehouse_dir(spark), "monthly_elo")
+    players = stored_players(spark, feed_dir)
+    history, newest = elo.rate_months(games_table(spark, feed_dir), players, f"{root}/rating_history")
+    publish_tables(spark, {"players": elo.with_newest_ratings(players, newest)}, root)
+    return history
+
+
 # Graph, sketches and models.
 def player_pools(spark, feed_dir):
     """Pools of players connected through games."""

@@ -10,16 +10,19 @@ loss of executors, unlike a cache.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from rookery.session import checkpoint_dir, new_run_location, warehouse_dir
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``df``, stored; ``partition_by`` names columns whose filters should read only what they need."""
     spark = df.sparkSession
     root = checkpoint_dir(spark) or warehouse_dir(spark)
     path = new_run_location(root, "_intermediate")
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     stored._stored_at = path
     return stored
