@@ -23,6 +23,7 @@ from rookery.plans import integrity as ig
 from rookery.plans import leaderboards as lb
 from rookery.plans import loading
 from rookery.plans import maintenance as mt
+from rookery.plans import monthly_import as mi
 from rookery.plans import outcome, pools, sketches, strength
 from rookery.plans import reports as rp
 from rookery.plans import stats as st
@@ -621,6 +622,18 @@ def maintenance_run(spark, feed_dir, state=None, as_of=AS_OF):
     return reduce(lambda a, b: a.unionByName(b), reports)
 
 
+def monthly_import(spark, feed_dir, root=None):
+    """Take in the feeds month by month, in the order in which their rows arrived; report the tables' sizes after each run.
+
+    A later call with the same ``root`` takes in only the months that have come since.
+    """
+    root = root or new_run_location(warehouse_dir(spark), "monthly_import")
+    feeds = lambda name: read_feed(spark, feed_dir, name)
+    for period in mi.arrival_months(feeds):
+        mi.import_month(spark, feeds, root, period)
+    return mi.import_report(spark, root)
+
+
 def monthly_elo(spark, feed_dir):
     """Compute the monthly rating lists from the games, and carry the newest ratings over to the players."""
     root = new_run_location(warehouse_dir(spark), "monthly_elo")

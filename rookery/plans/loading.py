@@ -15,9 +15,17 @@ def load_players(player_lists: DataFrame) -> DataFrame:
 
     Text is copied exactly; the birth year is truncated toward zero.
     """
-    named = player_lists.filter(F.col("nom").isNotNull())
-    first = first_per_key(named, ["player_id"], [F.col("list_date"), F.col("idx")])
-    return first.select(
+    return first_lines(named_players(player_lists)).drop("list_date", "idx")
+
+
+def first_lines(players: DataFrame) -> DataFrame:
+    """Of the lines that ``named_players`` gives, each player's first."""
+    return first_per_key(players, ["player_id"], [F.col("list_date"), F.col("idx")])
+
+
+def named_players(player_lists: DataFrame) -> DataFrame:
+    """List rows with a name in the players table's columns, with ``list_date`` and ``idx``."""
+    return player_lists.filter(F.col("nom").isNotNull()).select(
         "player_id",
         F.col("nom").alias("name"),
         F.col("titre").alias("title"),
@@ -27,6 +35,8 @@ def load_players(player_lists: DataFrame) -> DataFrame:
         "elo_blitz",
         F.col("annee_naissance").try_cast("int").alias("birth_year"),
         F.col("sexe").alias("gender"),
+        "list_date",
+        "idx",
     )
 
 
@@ -50,12 +60,14 @@ def rating_history(rating_lists: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def ranked_rating_rows(rating_lists: DataFrame, players: DataFrame) -> DataFrame:
-    """``rating_history`` with each row numbered within its month.
+    """``rating_history`` with each row numbered within its month."""
+    return ranked_history(rating_history(rating_lists, players))
 
-    Rank orders by rating descending (nulls last), then player, arrival time and line.
-    """
+
+def ranked_history(history: DataFrame) -> DataFrame:
+    """Add ``rank`` by rating descending (nulls last), then player, arrival time and line."""
     numbered = number_rows(
-        rating_history(rating_lists, players),
+        history,
         order_by=[F.col("rating").desc_nulls_last(), F.col("player_id").asc(),
                   F.col("received_at").asc(), F.col("line_id").asc()],
         name="rank",
