@@ -30,6 +30,7 @@ from rookery.plans import stats as st
 from rookery.plans.views import register_views as _register_views
 from rookery.schemas import DELETIONS_LOG, TABLES
 from rookery.session import new_run_location, warehouse_dir
+from rookery.sources.csv import feed_from_csv
 from rookery.sources.feeds import read_feed
 from rookery.sources.tables import current_tables, publish_tables
 from rookery.streaming import games as stream_games
@@ -413,6 +414,24 @@ def bulk_load(spark, feed_dir, as_of=AS_OF):
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
+def load_csv_files(spark, files):
+    """Full refresh from CSV files: build and publish the five tables together, and profile each of their columns.
+
+    ``files`` maps each feed to its files or folders of part files, in load order.
+    """
+    feeds = {name: feed_from_csv(spark, name, paths) for name, paths in files.items()}
+    players = materialize(loading.load_players(feeds["player_lists"]))
+    version = _publish(spark, "load_csv_files", {
+        "players": players,
+        "rankings": loading.load_rankings(feeds["rating_lists"], players),
+        "tournaments": loading.load_tournaments(feeds["tournament_lists"]),
+        "registrations": loading.load_registrations(feeds["registration_lists"]),
+        "games": loading.load_games(feeds["game_lists"])}, RANKINGS_LAYOUT)
+    profiles = [st.column_profile(_read(spark, version, name).select(*schema.fieldNames())).select(F.lit(name).alias("table_name"), "*")
+                for name, schema in TABLES.items()]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def register_views(spark, feed_dir, as_of=AS_OF):
     """Register the tables and analyses as views and return their names; a view runs when it is read."""
     names = _register_views(spark, _all_tables(spark, feed_dir), as_of)

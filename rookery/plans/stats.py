@@ -10,6 +10,20 @@ from rookery.operators.ranking import lower_count_for
 from rookery.operators.topk import top_k
 
 
+def column_profile(table: DataFrame) -> DataFrame:
+    """Per column: its name, filled values, different values and their total length as text.
+
+    Equal values are counted before the shuffle, so a frequent one is no hot key.
+    """
+    names = ", ".join(f"'{name}'" for name in table.columns)
+    cells = table.select(F.explode(F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value"))
+                                             for name in table.columns])).alias("cell")).select("cell.*")
+    values = cells.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = values.groupBy("column_name").agg(F.sum("n").alias("filled"), F.count(F.lit(1)).alias("distinct_values"),
+                                              F.sum(F.col("n") * F.length("value")).alias("characters"))
+    return table.sparkSession.sql(f"SELECT explode(array({names})) AS column_name").join(found, "column_name", "left").fillna(0)
+
+
 def title_counts(players: DataFrame) -> DataFrame:
     """Players per exact title value; null titles form their own group."""
     return (players.groupBy("title").agg(F.count(F.lit(1)).alias("nb"))

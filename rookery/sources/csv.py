@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rookery.functions.columns import parse_rating_text, plain_number
+from rookery.schemas import GAMES_CSV, PLAYERS_CSV, RATINGS_CSV, REGISTRATIONS_CSV, TOURNAMENTS_CSV
 
 
 def _as_text(schema: T.StructType) -> T.StructType:
@@ -37,16 +38,33 @@ def _typed(column: str, dtype: T.DataType):
     return text.try_cast(dtype)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """One CSV file or folder, header skipped, columns bound by position and typed."""
-    raw = spark.read.schema(_as_text(schema)).option("header", True).option("escape", '"').option("mode", "PERMISSIVE").csv(path)
-    return raw.select(*[_typed(f.name, f.dataType).alias(f.name) for f in schema.fields])
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = False,
+             empty_text: str | None = None) -> DataFrame:
+    """One CSV file or folder, header skipped, columns bound by position and typed.
+
+    ``line_breaks`` allows them inside quoted cells; a file is then read by one
+    task, so large feeds should come as a folder of files. ``empty_text`` is
+    what an empty cell of a text column holds. ``line_order`` rises with the
+    place of a row: by the part number in the file's name, then by line.
+    """
+    raw = (spark.read.schema(_as_text(schema)).option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+           .option("multiLine", line_breaks).csv(path))
+    part = F.coalesce(F.regexp_extract("_metadata.file_name", r"^part-([0-9]+)", 1).try_cast("long"), F.lit(0))
+    # Rows of one file keep their order in the id's low 33 bits if a single task reads the file.
+    place = F.monotonically_increasing_id()
+    order = part * (1 << 33) + place % (1 << 33) if line_breaks else place
+    text = lambda f: _typed(f.name, f.dataType) if empty_text is None or not isinstance(f.dataType, T.StringType) else (
+        F.coalesce(f.name, F.lit(empty_text)))
+    return raw.select(*[text(f).alias(f.name) for f in schema.fields], order.alias("line_order"))
 
 
 def csv_multi_scan(spark: SparkSession, paths: list[str], schema: T.StructType,
-                   order_column: str = "source_order") -> DataFrame:
-    """Several files appended in the given order; ``order_column`` holds each file's position."""
-    parts = [csv_scan(spark, p, schema).withColumn(order_column, F.lit(i)) for i, p in enumerate(paths)]
+                   order_column: str = "source_order", **options) -> DataFrame:
+    """Several files appended in the given order; ``order_column`` holds each file's position.
+
+    ``options`` go to ``csv_scan``.
+    """
+    parts = [csv_scan(spark, p, schema, **options).withColumn(order_column, F.lit(i)) for i, p in enumerate(paths)]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -58,7 +76,7 @@ def _in_file_order(raw: DataFrame, day) -> list:
     """
     order = F.col("source_order").cast("long") if "source_order" in raw.columns else F.lit(0).cast("long")
     arrived = F.date_add(F.to_date(F.lit(day)), order.cast("int")).cast("timestamp_ntz")
-    return [arrived.alias("received_at"), F.monotonically_increasing_id().alias("line_id")]
+    return [arrived.alias("received_at"), (order * (1 << 50) + F.col("line_order")).alias("line_id")]
 
 
 def rating_lists_from_csv(raw: DataFrame, day="2000-01-01") -> DataFrame:
@@ -90,15 +108,18 @@ def game_lists_from_csv(raw: DataFrame, day="2000-01-01") -> DataFrame:
                       F.lit(None).cast("string").alias("pgn"), *_in_file_order(raw, day))
 
 
-def player_lists_from_csv(raw: DataFrame, list_dates: list) -> DataFrame:
+def player_lists_from_csv(raw: DataFrame, list_dates: list | None = None) -> DataFrame:
     """Player CSV rows (read with ``csv_multi_scan``) in the player-list feed layout.
 
     ``list_dates[i]`` is the list date of the i-th file, so an earlier file wins
-    in ``load_players`` just as an earlier monthly list does. Ratings printed as
+    in ``load_players`` just as an earlier monthly list does; without dates, each
+    file counts as a day later than the one before. Ratings printed as
     '2654.0' are read through a number; the list date stands in for the arrival time.
     """
-    dates = F.array(*[F.lit(d).cast("date") for d in list_dates])
-    list_date = F.element_at(dates, F.col("source_order") + 1)
+    if list_dates is None:
+        list_date = F.date_add(F.to_date(F.lit("2000-01-01")), F.col("source_order"))
+    else:
+        list_date = F.element_at(F.array(*[F.lit(d).cast("date") for d in list_dates]), F.col("source_order") + 1)
     return raw.select(
         list_date.alias("list_date"), F.col("idx"), F.col("fide_id").alias("player_id"),
         "nom", "titre", "sexe", "pays",
@@ -108,3 +129,19 @@ def player_lists_from_csv(raw: DataFrame, list_dates: list) -> DataFrame:
         parse_rating_text("elo_rapid").alias("elo_rapid"),
         parse_rating_text("elo_blitz").alias("elo_blitz"),
         list_date.cast("timestamp_ntz").alias("received_at"))
+
+
+#: For each feed, the layout of its files and what turns their rows into the feed's own.
+LAYOUTS = {
+    "player_lists": (PLAYERS_CSV, player_lists_from_csv),
+    "rating_lists": (RATINGS_CSV, rating_lists_from_csv),
+    "tournament_lists": (TOURNAMENTS_CSV, tournament_lists_from_csv),
+    "registration_lists": (REGISTRATIONS_CSV, registration_lists_from_csv),
+    "game_lists": (GAMES_CSV, game_lists_from_csv),
+}
+
+
+def feed_from_csv(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """A feed from its files, earlier files first; an empty cell is empty text, or null in other columns."""
+    layout, to_feed = LAYOUTS[name]
+    return to_feed(csv_multi_scan(spark, paths, layout, line_breaks=True, empty_text=""))

@@ -7,9 +7,10 @@ import os
 
 from rookery.plans import loading
 from rookery.plans.loading import load_players
+from rookery.plans.stats import column_profile
 from rookery.schemas import GAMES_CSV, PLAYERS, PLAYERS_CSV, RATINGS_CSV, REGISTRATIONS_CSV, TOURNAMENTS_CSV
 from rookery.sources.csv import (
-    csv_multi_scan, csv_scan, game_lists_from_csv, player_lists_from_csv, rating_lists_from_csv,
+    csv_multi_scan, csv_scan, feed_from_csv, game_lists_from_csv, player_lists_from_csv, rating_lists_from_csv,
     registration_lists_from_csv, tournament_lists_from_csv,
 )
 from rookery.sources.tables import current_version, publish_tables, read_published
@@ -97,3 +98,22 @@ def test_player_csv_files_first_file_wins(spark, scratch):
     got = {r.player_id: (r.name, r.rating, r.elo_rapid, r.birth_year)
            for r in load_players(lists).collect()}
     assert got == {5: ("Doe, Jo", 2654, 2600, 1995), 6: ("Roe, Al", 1510, None, None)}
+
+
+def test_csv_cells_survive_line_breaks_quotes_and_blanks(spark, scratch):
+    # Made-up tournaments; the second file has CRLF line ends and announces tournament 1 again.
+    first, second = os.path.join(scratch, "first.csv"), os.path.join(scratch, "second.csv")
+    with open(first, "w", newline="") as f:
+        f.write('a,b,c,d,e,f\n1,"Open\n""A"", é ", Lyon ,,2025-03-01,\n2,"",x,FRA,2025-03-01,2025-03-02\n')
+    with open(second, "w", newline="") as f:
+        f.write('a,b,c,d,e,f\r\n1,Late,,,2025-04-01,\r\n3,"two\nlines",,,2025-04-01,\r\n')
+    got = loading.load_tournaments(feed_from_csv(spark, "tournament_lists", [first, second])).collect()
+    assert {r.tournament_id: tuple(r)[1:4] for r in got} == {
+        1: ('Open\n"A", é ', " Lyon ", ""), 2: ("", "x", "FRA"), 3: ("two\nlines", "", "")}
+
+
+def test_column_profile_counts_exact_values(spark):
+    table = spark.createDataFrame([(10, "é", None, True), (10, "e", None, False), (-3, None, None, None)],
+                                  "n long, word string, nothing string, flag boolean")
+    assert {tuple(r) for r in column_profile(table).collect()} == {
+        ("n", 3, 2, 6), ("word", 2, 2, 2), ("nothing", 0, 0, 0), ("flag", 2, 2, 9)}
