@@ -5,11 +5,13 @@ whole signature: the first places every shingle on a ring, the second numbers
 the ring, and coordinate k is the least number found k steps further round.
 Bands of the signature put documents into buckets (C-MinHash, Li and Li 2021).
 
-Documents with equal sets form one class and are compared once. Buckets with
-the same members are compared once, too. Inside a bucket, exact
-intersections of full sets decide, and only the links needed to keep linked
-documents connected are passed on, never all pairs. A large bucket is split
-into blocks that meet each other two at a time, so no task holds a whole one.
+Documents with equal sets form one class and are compared once. Exact
+intersections of full sets decide on every link, in two steps. First each
+document meets only the smallest id of its buckets, which connects most groups
+of copies with work that grows with their size. Then whatever a bucket holds
+besides its largest connected part meets the rest of the bucket. Only links
+that connect something are passed on, never all pairs, and both steps split
+large groups into blocks, so no task holds a whole one.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.llm.text_buffers import LOWER, mix, shingle_codes, split_words, text_blocks, word_codes
@@ -91,70 +93,132 @@ def _sets_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, codes in enumerate(shingle_sets(batch.column("text"))):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, 1), pa.array([codes.tobytes()], pa.binary()),
-                                              batch.column("buckets").slice(row, 1)], ["doc_id", "codes", "buckets"])
+                                              batch.column("places").slice(row, 1)], ["doc_id", "codes", "places"])
 
 
-def spanning_links(ids: np.ndarray, sets: list[np.ndarray], sides: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect whatever similar sets connect, one fewer than each connected group has members.
+def _place_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The full set of each document in ``places`` (doc_id and more columns), once for each of its rows there."""
+    more = [c for c in places.columns if c != "doc_id"]
+    listed = places.groupBy("doc_id").agg(F.collect_list(F.struct(*more)).alias("places"))
+    sets = docs.select("doc_id", "text").join(listed, "doc_id").mapInArrow(
+        _sets_of, f"doc_id long, codes binary, places {listed.schema['places'].dataType.simpleString()}")
+    return sets.select("doc_id", "codes", F.inline("places"))
 
-    ``sides`` 0 and 1: only sets of different sides meet; all 2: every set meets every other.
+
+def is_similar(shared: np.ndarray, size: np.ndarray, other_size: np.ndarray | int) -> np.ndarray:
+    return 100 * shared >= SIMILAR_PERCENT * (size + other_size - shared)
+
+
+def spanning_links(ids: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, parts: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect whatever similar sets connect, given that equal ``parts`` are connected already.
+
+    Sets of different ``sides`` meet, and those of side 2 meet each other, too.
     An inverted index counts what a set shares with all others in one pass.
-    The set whose shingles are the most common goes first. Whatever is
-    connected with it by then needs no pass of its own: each set outside still
-    meets all others.
+    The largest connected part needs no passes of its own: each set outside
+    still meets all of it. The set whose shingles are the most common goes
+    first, because it may connect many at once.
     """
     n, sizes = len(sets), np.array([len(s) for s in sets])
     codes, owners = np.concatenate(sets), np.repeat(np.arange(n), sizes)
     order = np.argsort(codes, kind="stable")
     codes, owners = codes[order], owners[order]
     common = np.searchsorted(codes, codes, side="right") - np.searchsorted(codes, codes)
-    centre = int((np.bincount(owners, common, n) / sizes).argmax())
-    group, links = np.arange(n), []
-    for i in (centre, *range(n)):
-        if links and group[i] == group[centre]:
+    group, links, largest = np.unique(parts, return_inverse=True)[1], [], None
+    for i in (int((np.bincount(owners, common, n) / sizes).argmax()), *range(n)):
+        if largest is not None and group[i] == group[largest]:
             continue
         low, high = np.searchsorted(codes, sets[i]), np.searchsorted(codes, sets[i], side="right")
         counts = high - low
         where = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         shared = np.bincount(owners[where], minlength=n)
-        similar = (100 * shared >= SIMILAR_PERCENT * (sizes + sizes[i] - shared)) & (group != group[i])
-        similar &= (sides != sides[i]) | (sides == 2)
+        similar = is_similar(shared, sizes, sizes[i]) & (group != group[i]) & ((sides != sides[i]) | (sides == 2))
         for j in np.flatnonzero(similar).tolist():
             if group[j] != group[i]:
                 links.append((int(ids[i]), int(ids[j])))
                 group[group == group[j]] = group[i]
+        if largest is None:
+            largest = int((group == np.bincount(group).argmax()).argmax())
     return links
 
 
-def _link_block(table: pa.Table) -> pa.Table:
-    sets = [np.frombuffer(c.as_buffer(), np.uint64) for c in table.column("codes")]
-    links = spanning_links(table.column("doc_id").to_numpy(), sets, table.column("side").to_numpy())
+_LINKS = "src long, dst long"
+
+
+def _as_links(links: list[tuple[int, int]]) -> pa.Table:
     return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
 
 
+def _sets_in(table: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(c.as_buffer(), np.uint64) for c in table.column("codes")]
+
+
+def _link_block(table: pa.Table) -> pa.Table:
+    return _as_links(spanning_links(table.column("doc_id").to_numpy(), _sets_in(table), table.column("side").to_numpy(),
+                                    table.column("part").to_numpy()))
+
+
+def _link_to_centre(table: pa.Table) -> pa.Table:
+    ids, sets, centre = table.column("doc_id").to_pylist(), _sets_in(table), table.column("centre")[0].as_py()
+    middle = sets[ids.index(centre)]
+    shared = [len(np.intersect1d(own, middle, assume_unique=True)) for own in sets]
+    similar = is_similar(np.array(shared), np.array([len(own) for own in sets]), len(middle))
+    return _as_links([(i, centre) for i, near in zip(ids, similar) if near and i != centre])
+
+
+def _blocks(shingles: Column) -> Column:
+    return F.ceil(shingles / BLOCK_SHINGLES).cast("int")
+
+
+def _own_block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+
+
+def links_to_centres(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Links between documents and the smallest id of each of their buckets."""
+    pairs = materialize(members.filter("doc_id != centre").select("doc_id", "n_shingles", "centre").distinct())
+    # Stored, so that Spark can split the join where one centre has a large share of the documents.
+    centres = materialize(pairs.groupBy("centre").agg(_blocks(F.sum("n_shingles")).alias("blocks")))
+    places = pairs.join(centres, "centre").select("doc_id", "centre", _own_block(F.col("blocks")).alias("block")).union(
+        centres.select("centre", "centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return _place_sets(docs, places).groupBy("centre", "block").applyInArrow(_link_to_centre, _LINKS)
+
+
+def links_between_parts(docs: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
+    """Links that join different components inside a bucket."""
+    members = materialize(members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                          .select("doc_id", "n_shingles", "band", F.coalesce("component", "doc_id").alias("part")))
+    parts = members.groupBy("band", "part").agg(F.sum("n_shingles").alias("shingles"))
+    largest = F.max(F.struct("shingles", "part"))
+    buckets = materialize(parts.groupBy("band").agg(largest.alias("largest"), F.sum("shingles").alias("shingles")).filter("shingles > largest.shingles")
+                          .select("band", F.col("largest.part").alias("largest"), _blocks(F.col("shingles") - F.col("largest.shingles")).alias("others"),
+                                  _blocks(F.col("largest.shingles")).alias("blocks")))
+    # Blocks of the other parts come first. They meet every block, those of the largest part only them.
+    in_largest = F.col("part") == F.col("largest")
+    own = F.when(in_largest, F.col("others") + _own_block(F.col("blocks"))).otherwise(_own_block(F.col("others")))
+    last = F.when(in_largest, F.col("others")).otherwise(F.col("others") + F.col("blocks")) - 1
+    # The other parts' documents of one block meet each other where they meet the largest part's first block.
+    side = lambda block: (F.when(in_largest, 1).when(block == F.col("others"), 2)
+                          .when((block < F.col("others")) & (block < F.col("own")), 1).otherwise(0))
+    meetings = F.transform(F.filter(F.sequence(F.lit(0), F.col("last")), lambda block: block != F.col("own")), lambda block: F.struct(
+        F.least("own", block).alias("low"), F.greatest("own", block).alias("high"), side(block).alias("side")))
+    places = (members.join(buckets, "band").withColumns({"own": own, "last": last})
+              .select("doc_id", "band", "part", F.inline(meetings)))
+    return _place_sets(docs, places).groupBy("band", "low", "high").applyInArrow(_link_block, _LINKS)
+
+
 def similar_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links (src, dst) between documents of different sets that connect all similar ones."""
     first = sketches.filter("doc_id is not null and set_key is not null").groupBy("set_key").agg(
         F.min(F.struct("doc_id", "n_shingles", "bands")).alias("d")).select("d.*")
     entries = materialize(first.select("doc_id", "n_shingles", F.explode("bands").alias("band")))
-    same = [F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("shingles"),
+    same = [F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("centre"),
             F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).alias("y")]
-    buckets = (entries.groupBy("band").agg(*same).filter("members > 1")
-               .groupBy("members", "shingles", "x", "y").agg(F.min("band").alias("band")))
-    blocks = F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int")
-    buckets = materialize(buckets.select("band", blocks.alias("blocks")))
-    members = (entries.join(buckets, "band").groupBy("doc_id")
-               .agg(F.collect_list(F.struct("band", "blocks")).alias("buckets")))  # one entry per band at most
-    sets = docs.select("doc_id", "text").join(members, "doc_id").mapInArrow(
-        _sets_of, "doc_id long, codes binary, buckets array<struct<band: long, blocks: int>>")
-    # Block k of a bucket meets each block from k on; alone it meets itself.
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least(own, other).alias("low"), F.greatest(own, other).alias("high"),
-        F.when(own == other, 2).when(own < other, 0).otherwise(1).alias("side")))
-    placed = (sets.select("doc_id", "codes", F.inline("buckets")).select("doc_id", "codes", "band", F.explode(meetings).alias("m"))
-              .select("doc_id", "codes", "band", "m.*"))
-    return placed.groupBy("band", "low", "high").applyInArrow(_link_block, "src long, dst long")
+    # Buckets with the same members count once.
+    buckets = materialize(entries.groupBy("band").agg(*same).filter("members > 1")
+                          .groupBy("members", "centre", "x", "y").agg(F.min("band").alias("band")).select("band", "centre"))
+    members = materialize(entries.join(buckets, "band"))
+    to_centres = materialize(links_to_centres(docs, members))
+    return to_centres.union(links_between_parts(docs, members, connected_components(to_centres)))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
