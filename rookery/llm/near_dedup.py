@@ -92,17 +92,8 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, codes in enumerate(shingle_sets(batch.column("text"))):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, 1), pa.array([codes.tobytes()], pa.binary()),
-                                              batch.column("places").slice(row, 1)], ["doc_id", "codes", "places"])
-
-
-def _place_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The full set of each document in ``places`` (doc_id and more columns), once for each of its rows there."""
-    more = [c for c in places.columns if c != "doc_id"]
-    listed = places.groupBy("doc_id").agg(F.collect_list(F.struct(*more)).alias("places"))
-    sets = docs.select("doc_id", "text").join(listed, "doc_id").mapInArrow(
-        _sets_of, f"doc_id long, codes binary, places {listed.schema['places'].dataType.simpleString()}")
-    return sets.select("doc_id", "codes", F.inline("places"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, 1), pa.array([codes.tobytes()], pa.binary())],
+                                             ["doc_id", "codes"])
 
 
 def is_similar(shared: np.ndarray, size: np.ndarray, other_size: np.ndarray | int) -> np.ndarray:
@@ -173,17 +164,17 @@ def _own_block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
 
 
-def links_to_centres(docs: DataFrame, members: DataFrame) -> DataFrame:
+def links_to_centres(sets: DataFrame, members: DataFrame) -> DataFrame:
     """Links between documents and the smallest id of each of their buckets."""
     pairs = materialize(members.filter("doc_id != centre").select("doc_id", "n_shingles", "centre").distinct())
     # Stored, so that Spark can split the join where one centre has a large share of the documents.
     centres = materialize(pairs.groupBy("centre").agg(_blocks(F.sum("n_shingles")).alias("blocks")))
     places = pairs.join(centres, "centre").select("doc_id", "centre", _own_block(F.col("blocks")).alias("block")).union(
-        centres.select("centre", "centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    return _place_sets(docs, places).groupBy("centre", "block").applyInArrow(_link_to_centre, _LINKS)
+        centres.select(F.col("centre").alias("doc_id"), "centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return sets.join(places, "doc_id").groupBy("centre", "block").applyInArrow(_link_to_centre, _LINKS)
 
 
-def links_between_parts(docs: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
+def links_between_parts(sets: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
     """Links that join different components inside a bucket."""
     members = materialize(members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                           .select("doc_id", "n_shingles", "band", F.coalesce("component", "doc_id").alias("part")))
@@ -203,7 +194,7 @@ def links_between_parts(docs: DataFrame, members: DataFrame, components: DataFra
         F.least("own", block).alias("low"), F.greatest("own", block).alias("high"), side(block).alias("side")))
     places = (members.join(buckets, "band").withColumns({"own": own, "last": last})
               .select("doc_id", "band", "part", F.inline(meetings)))
-    return _place_sets(docs, places).groupBy("band", "low", "high").applyInArrow(_link_block, _LINKS)
+    return sets.join(places, "doc_id").groupBy("band", "low", "high").applyInArrow(_link_block, _LINKS)
 
 
 def similar_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -217,8 +208,10 @@ def similar_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     buckets = materialize(entries.groupBy("band").agg(*same).filter("members > 1")
                           .groupBy("members", "centre", "x", "y").agg(F.min("band").alias("band")).select("band", "centre"))
     members = materialize(entries.join(buckets, "band"))
-    to_centres = materialize(links_to_centres(docs, members))
-    return to_centres.union(links_between_parts(docs, members, connected_components(to_centres)))
+    # Only documents that share a bucket need their full sets, but those need them several times.
+    sets = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets_of, "doc_id long, codes binary"))
+    to_centres = materialize(links_to_centres(sets, members))
+    return to_centres.union(links_between_parts(sets, members, connected_components(to_centres)))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
