@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from rookery.operators.materialize import materialize
 
 LEAST_COSINE = 0.6
+#: Terms in fewer than one of so many files all weigh the same, or else a rare word would drown a notice once there are many files.
+RAREST = 50
 
 #: Short notices as their publishers word them.
 NOTICES = """VALUES
@@ -40,14 +42,20 @@ def terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
 
 
-def term_weights(files: DataFrame, vocabulary: list[str]) -> dict[str, float]:
-    """Inverse document frequency of the notices' terms over all files; a term in no file has the key ''."""
-    known = F.array(*map(F.lit, vocabulary))
-    seen = (files.select(F.explode(F.concat(F.array(F.lit("")), F.coalesce(F.array_intersect(terms(F.col("text")), known), F.array().cast("array<string>"))))
-                         .alias("term")).groupBy("term").count())
-    counts = {row.term: row["count"] for row in seen.collect()}  # at most one row for each term of the notices
-    n = counts.pop("", 0)
-    return {"": 1 + math.log(n + 1)} | {t: 1 + math.log((n + 1) / (counts.get(t, 0) + 1)) for t in vocabulary}
+def rarest_weight(n_files: int) -> float:
+    """The most that a term can weigh; the same for any number of files from ``RAREST`` on."""
+    return 1 + math.log(min(RAREST, n_files + 1))
+
+
+def frequent_terms(files: DataFrame, n_files: int) -> DataFrame:
+    """Inverse document frequency of the terms that weigh less than the rarest.
+
+    Each of them is in more than one of ``RAREST`` files, so there are fewer
+    than ``RAREST`` times the distinct terms of an average file.
+    """
+    seen = files.select(F.explode(F.array_distinct(terms(F.col("text")))).alias("term")).groupBy("term").count()
+    weighed = seen.select("term", (1 + F.log((n_files + 1) / (F.col("count") + 1))).alias("weight"))
+    return materialize(weighed.filter(F.col("weight") < rarest_weight(n_files)))
 
 
 def telling_terms(notices: dict[tuple[str, int], dict[str, float]], least_cosine: float) -> list[str]:
@@ -66,7 +74,11 @@ def own_licences(files: DataFrame, notices: DataFrame, least_cosine: float = LEA
     """path, licence and cosine of the closest notice, for files with a line that comes close enough."""
     spark = files.sparkSession
     rows = notices.select("licence", terms(F.col("notice")).alias("terms")).collect()
-    weight = term_weights(files, sorted({t for r in rows for t in r.terms}))
+    n_files = files.count()
+    rarest, frequent = rarest_weight(n_files), frequent_terms(files, n_files)
+    vocabulary = {t for r in rows for t in r.terms}
+    # At most one row for each term of the notices.
+    weight = dict.fromkeys(vocabulary, rarest) | {r.term: r.weight for r in frequent.filter(F.col("term").isin(*vocabulary)).collect()}
     vectors = {}
     for k, row in enumerate(rows):
         vectors[row.licence, k] = {t: row.terms.count(t) * weight[t] for t in row.terms}
@@ -77,13 +89,12 @@ def own_licences(files: DataFrame, notices: DataFrame, least_cosine: float = LEA
     quoted = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
     table = ", ".join(f"({quoted(t)}, {w!r}D, {quoted(key[0])}, {key[1]}, {size[key]!r}D)" for key, v in vectors.items() for t, w in v.items())
     entries = spark.sql(f"SELECT * FROM VALUES {table} AS e(term, notice_weight, licence, notice, size)")
-    weights = F.create_map(*[F.lit(x) for t, w in weight.items() for x in (t, w)])
 
     # Equal lines of a file count once.
     lines = (files.select("path", F.explode(F.array_distinct(F.split("text", "[\r\n]+"))).alias("line"))
              .filter(F.arrays_overlap(terms(F.col("line")), F.array(*map(F.lit, telling)))))
     counted = (lines.select("path", "line", F.explode(terms(F.col("line"))).alias("term")).groupBy("path", "line", "term").count()
-               .withColumn("weight", F.col("count") * F.coalesce(F.try_element_at(weights, F.col("term")), F.lit(weight[""]))))
+               .join(F.broadcast(frequent), "term", "left").withColumn("weight", F.col("count") * F.coalesce("weight", F.lit(rarest))))
     length = counted.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
     # The notices' terms are a small fixed table.
     product = (counted.join(F.broadcast(entries), "term").groupBy("path", "line", "licence", "notice", "size")

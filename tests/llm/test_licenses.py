@@ -2,15 +2,14 @@ import math
 import re
 from collections import Counter
 
-from rookery.llm.licenses import NOTICES, scan_licences
+from rookery.llm.licenses import NOTICES, RAREST, scan_licences
 
 
 def plain_scan(files, notices, least=0.6):
     """Every line against every notice, and a walk up the directories."""
     cut = lambda t: [w for w in re.split(r"[\W_]+", t.lower()) if w]
-    known = {w for _, n in notices for w in cut(n)}
-    df = Counter(w for _, t in files for w in set(cut(t or "")) & known)
-    weight = lambda w: 1 + math.log((len(files) + 1) / (df[w] + 1))
+    df = Counter(w for _, t in files for w in set(cut(t or "")))
+    weight = lambda w: 1 + math.log(min(RAREST, (len(files) + 1) / (df[w] + 1)))
     vector = lambda t: {w: n * weight(w) for w, n in Counter(cut(t)).items()}
     size = lambda v: math.sqrt(sum(x * x for x in v.values()))
     own = {}
@@ -49,3 +48,11 @@ def test_empty_tables(spark):
     files = spark.createDataFrame([("a", "the MIT License")], "path string, text string")
     assert scan_licences(files.limit(0), notices).count() == 0
     assert tuple(scan_licences(files, notices.limit(0)).first()) == ("a", None, None, None)
+
+
+def test_a_notice_counts_the_same_among_many_files(spark):
+    notice = spark.createDataFrame([("x/a.txt", "This project is released under the MIT License.")], "path string, text string")
+    for n in (100, 20_000):
+        others = spark.range(n).selectExpr("concat('f/', id) AS path", "if(id % 10 = 0, 'the license released under', 'plain') AS text")
+        found = scan_licences(others.union(notice), spark.sql(f"SELECT * FROM {NOTICES}")).filter("path = 'x/a.txt'").collect()
+        assert [r.licence for r in found] == ["MIT"], n
