@@ -13,6 +13,7 @@ writes and commits it, so it can lie in any store and survives lost tasks.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -30,7 +31,7 @@ CHUNK_BITS = 8
 RANK_STEP = 512
 #: A segment ends with the document that brings it to this many tokens.
 SEGMENT_TOKENS = 1 << 18
-#: Distinct pieces of text whose ids a worker remembers at most.
+#: Distinct pieces of text whose ids a worker remembers at most, with eight ids each on average.
 REMEMBERED = 1_500_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -90,14 +91,16 @@ class TextEncoder:
     The tokenizer splits texts before it merges bytes. Where a visible
     character meets white space, or a letter or digit meets ASCII punctuation,
     it always splits, so what lies between such places has the same ids in
-    every text. Most pieces are words that come again and again.
+    every text. Most pieces are words that come again and again. A text that
+    holds the string of an added token is one piece: that string has its own id.
     """
 
     def __init__(self, definition: str, remembered: int = REMEMBERED):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # in a text, their strings are ordinary text
+        added = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(added)) if added else None
         self.remembered = remembered
         self._forget()
 
@@ -134,15 +137,19 @@ class TextEncoder:
         """Ids of all texts one after another, and each text's offset among them."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        starts = np.union1d(self._splits(data), offsets[:-1][np.diff(offsets) > 0])
+        text, splits = data.tobytes(), self._splits(data)
+        held = [m.start() for m in self.added.finditer(text)] if self.added else []
+        if held:
+            text_of = lambda at: np.searchsorted(offsets, at, "right")
+            splits = splits[~np.isin(text_of(splits), text_of(held))]
+        starts = np.union1d(splits, offsets[:-1][np.diff(offsets) > 0])
         ends = np.append(starts[1:], len(data))
         codes, first, which = np.unique(word_codes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > self.remembered:
+        if len(self.known) > self.remembered or self.starts[-1] > 8 * self.remembered:
             self._forget()
         listed = codes.tolist()
         new = [k for k, code in enumerate(listed) if code not in self.known]
         if new:
-            text = data.tobytes()
             at = first[new]
             self._learn([listed[k] for k in new], [text[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
         place = np.fromiter(map(self.known.__getitem__, listed), np.int64, len(listed))[which]

@@ -18,9 +18,7 @@ def definition():
 
 
 def plain_ids(definition, texts):
-    tokenizer = Tokenizer.from_file(definition)
-    tokenizer.encode_special_tokens = True
-    return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    return [e.ids for e in Tokenizer.from_file(definition).encode_batch(texts, add_special_tokens=False)]
 
 
 def test_random_access_and_round_trip():
@@ -72,3 +70,11 @@ def test_sample_documents(spark, tables, definition):
     for doc, ids in zip(docs, plain_ids(definition, [d.text or "" for d in docs])):
         ids = np.array([*ids, 0], "<u4")
         assert found[doc.doc_id] == (len(ids), zlib.crc32(ids.tobytes()))
+
+
+def test_the_string_of_an_added_token_has_its_own_id(definition):
+    text = "a <|endoftext|> b"
+    (_, _, data, offsets), = text_blocks(pa.array(["a b", text, "b"]))
+    ids, bounds = TextEncoder(open(definition, encoding="utf-8").read()).encode(data, offsets)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == plain_ids(definition, ["a b", text, "b"])
+    assert bounds[2] - bounds[1] == 4
