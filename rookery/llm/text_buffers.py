@@ -16,10 +16,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+#: Longer byte spans are coded in parts of this size.
+PART_BYTES = 256
 
 #: Maps A-Z to a-z and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Says for each byte whether it is ASCII white space.
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[list(b" \t\n\v\f\r")] = True
 
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -71,6 +76,16 @@ def split_words(data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray) -> tu
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, word_offsets: np.ndarray) -> list[bytes]:
+    """Each text's words, joined by single spaces."""
+    sizes = ends - starts + 1
+    after = np.concatenate(([0], np.cumsum(sizes)))
+    plain = np.append(data, np.uint8(32))[np.repeat(starts - after[:-1], sizes) + np.arange(after[-1])]
+    plain[after[1:] - 1] = 32
+    text, bounds = plain.tobytes(), after[word_offsets].tolist()
+    return [text[a:max(a, b - 1)] for a, b in zip(bounds[:-1], bounds[1:])]
+
+
 def mix(codes: np.ndarray) -> np.ndarray:
     """Spread 64-bit codes so that every bit depends on every other one."""
     codes = codes ^ (codes >> np.uint64(33))
@@ -101,7 +116,19 @@ def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     up, down = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    code = lambda a, b: mix((total[b] - total[a]) * down[a] + (b - a).astype(np.uint64))
+    codes = code(starts, ends)
+    # A sum of powers tells short spans apart. There are different long ones with equal sums, so they count part by part.
+    for k in np.flatnonzero(ends - starts > PART_BYTES).tolist():
+        cuts = np.append(np.arange(starts[k], ends[k], PART_BYTES), ends[k])
+        codes[k] = mix(_chained(code(cuts[:-1], cuts[1:])))[0]
+    return codes
+
+
+def _chained(parts: np.ndarray) -> np.ndarray:
+    """One code for a list of codes, in which every code's place counts."""
+    places = mix(np.arange(1, len(parts) + 1, dtype=np.uint64))
+    return np.array([len(parts)], np.uint64) + mix(parts ^ places).sum(dtype=np.uint64)
 
 
 def shingle_codes(words: np.ndarray, word_offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
