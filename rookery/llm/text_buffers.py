@@ -76,13 +76,19 @@ def split_words(data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray) -> tu
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
+def spaced_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """All words with one space after each, and the places where they start; the last one is the end."""
+    sizes = ends - starts + 1
+    at = np.concatenate(([0], np.cumsum(sizes)))
+    spaced = np.append(data, np.uint8(32))[np.repeat(starts - at[:-1], sizes) + np.arange(at[-1])]
+    spaced[at[1:] - 1] = 32
+    return spaced.tobytes(), at
+
+
 def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, word_offsets: np.ndarray) -> list[bytes]:
     """Each text's words, joined by single spaces."""
-    sizes = ends - starts + 1
-    after = np.concatenate(([0], np.cumsum(sizes)))
-    plain = np.append(data, np.uint8(32))[np.repeat(starts - after[:-1], sizes) + np.arange(after[-1])]
-    plain[after[1:] - 1] = 32
-    text, bounds = plain.tobytes(), after[word_offsets].tolist()
+    text, at = spaced_words(data, starts, ends)
+    bounds = at[word_offsets].tolist()
     return [text[a:max(a, b - 1)] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
