@@ -249,4 +249,4 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFra
     """
     leaks = (find_benchmark_passages(docs, benchmark).filter(F.col("n_hit") > 0)
              .select(F.col("doc_id").alias("_leak_id")))
-    return docs.join(leaks, docs["doc_id"] == F.col("_leak_id"), "left_anti")
+    return docs.join(leaks, docs["doc_id"] == leaks["_leak_id"], "left_anti")
