@@ -142,7 +142,8 @@ class TextEncoder:
         if held:
             text_of = lambda at: np.searchsorted(offsets, at, "right")
             splits = splits[~np.isin(text_of(splits), text_of(held))]
-        starts = np.union1d(splits, offsets[:-1][np.diff(offsets) > 0])
+        starts = np.sort(np.concatenate((splits, offsets[:-1][np.diff(offsets) > 0])))
+        starts = starts[np.diff(starts, prepend=-1) > 0]
         ends = np.append(starts[1:], len(data))
         codes, first, which = np.unique(word_codes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > self.remembered or self.starts[-1] > 8 * self.remembered:

@@ -78,3 +78,11 @@ def test_the_string_of_an_added_token_has_its_own_id(definition):
     ids, bounds = TextEncoder(open(definition, encoding="utf-8").read()).encode(data, offsets)
     assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == plain_ids(definition, ["a b", text, "b"])
     assert bounds[2] - bounds[1] == 4
+
+
+def test_different_long_words_have_their_own_ids(definition):
+    words = ["".join(letters[bin(i).count("1") % 2] for i in range(1024)) for letters in ("ab", "ba")]
+    encoder = TextEncoder(open(definition, encoding="utf-8").read())
+    (_, _, data, offsets), = text_blocks(pa.array(words))
+    ids, bounds = encoder.encode(data, offsets)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == plain_ids(definition, words)
