@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from rookery.operators.appearances import appearances as _appearances
 from rookery.operators.materialize import materialize
+from rookery.plans import activity
 from rookery.plans import archive as ar
 from rookery.plans import elo
+from rookery.plans import game_ratings as gr
 from rookery.plans import games as g
 from rookery.plans import history as hi
 from rookery.plans import integrity as ig
@@ -68,6 +70,11 @@ def tournaments_table(spark: SparkSession, feed_dir: str) -> DataFrame:
     return loading.load_tournaments(read_feed(spark, feed_dir, "tournament_lists"))
 
 
+def stored_tournaments(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The tournaments table, written once, for joins with raw games or registrations; as for ``stored_players``."""
+    return materialize(tournaments_table(spark, feed_dir))
+
+
 def registrations_table(spark: SparkSession, feed_dir: str) -> DataFrame:
     return loading.load_registrations(read_feed(spark, feed_dir, "registration_lists"))
 
@@ -337,13 +344,13 @@ def invalid_results(spark, feed_dir):
 
 def games_outside_dates(spark, feed_dir):
     """Games played outside their tournament's dates."""
-    return ig.games_outside_dates(games_table(spark, feed_dir), tournaments_table(spark, feed_dir))
+    return ig.games_outside_dates(games_table(spark, feed_dir), stored_tournaments(spark, feed_dir))
 
 
 def key_violations(spark, feed_dir):
     """Counts of duplicate keys and dangling references per table."""
     return ig.key_violations(stored_players(spark, feed_dir), history_table(spark, feed_dir),
-                             tournaments_table(spark, feed_dir),
+                             stored_tournaments(spark, feed_dir),
                              registrations_table(spark, feed_dir), games_table(spark, feed_dir))
 
 
@@ -371,6 +378,40 @@ def tournament_report(spark, feed_dir):
                                 registrations_table(spark, feed_dir))
 
 
+def _rating_histories(spark, feed_dir):
+    return materialize(gr.rating_histories(read_feed(spark, feed_dir, "rating_lists"), players_table(spark, feed_dir)))
+
+
+def rating_at_game(spark, feed_dir):
+    """Both players' ratings in force on the day of each game."""
+    return gr.rating_at_game(games_table(spark, feed_dir), _rating_histories(spark, feed_dir))
+
+
+def title_norms(spark, feed_dir):
+    """Title norms that players earned in classical tournaments."""
+    return gr.title_norms(games_table(spark, feed_dir), _rating_histories(spark, feed_dir), players_table(spark, feed_dir))
+
+
+def fair_play_screen(spark, feed_dir):
+    """Each player's tournament score next to what the ratings predict."""
+    return gr.fair_play_screen(games_table(spark, feed_dir), _rating_histories(spark, feed_dir))
+
+
+def unbeaten_runs(spark, feed_dir):
+    """Each player's longest run of games without a loss."""
+    return activity.unbeaten_runs(appearances_table(spark, feed_dir))
+
+
+def activity_cube(spark, feed_dir):
+    """Games and active players by zone, country, time control and year, with subtotals."""
+    return activity.activity_cube(games_table(spark, feed_dir), stored_players(spark, feed_dir), read_feed(spark, feed_dir, "federations"))
+
+
+def player_retention(spark, feed_dir):
+    """Of the players who began in a month, how many played in each later month."""
+    return activity.player_retention(appearances_table(spark, feed_dir))
+
+
 def country_report(spark, feed_dir, as_of=AS_OF):
     """One summary row per country: federation, size, level, titles, juniors, leader."""
     return rp.country_report(players_table(spark, feed_dir),
@@ -447,12 +488,10 @@ def monthly_archive(spark, feed_dir, as_of=AS_OF):
     """Snapshot players missing from the as_of month into the history, once."""
     players = players_table(spark, feed_dir)
     rankings = loading.load_rankings(read_feed(spark, feed_dir, "rating_lists"), players)
-    new_rows = hi.monthly_archive(players, rankings, as_of)
-    version = _publish(spark, "monthly_archive", {"archived": new_rows})
-    archived = _read(spark, version, "archived")
-    _publish(spark, "monthly_archive_rankings", {"rankings": rankings.unionByName(archived)},
-             RANKINGS_LAYOUT)
-    return archived
+    archived = materialize(hi.monthly_archive(players, rankings, as_of))
+    version = _publish(spark, "monthly_archive", {"archived": archived, "rankings": rankings.unionByName(archived)},
+                       RANKINGS_LAYOUT)
+    return _read(spark, version, "archived")
 
 
 def rating_sync(spark, feed_dir, cutoff=CUTOFF):
@@ -524,12 +563,10 @@ def purge_orphan_players(spark, feed_dir):
 
 def seed_tournament(spark, feed_dir, tournament_id=30, k=8):
     """Register the k highest-rated players in a new tournament."""
-    seeded = mt.seed_tournament(players_table(spark, feed_dir), tournament_id, k)
-    version = _publish(spark, "seed_tournament", {"seeded": seeded})
-    new_rows = _read(spark, version, "seeded")
-    _publish(spark, "seed_tournament_registrations",
-             {"registrations": registrations_table(spark, feed_dir).unionByName(new_rows)})
-    return new_rows
+    seeded = materialize(mt.seed_tournament(players_table(spark, feed_dir), tournament_id, k))
+    version = _publish(spark, "seed_tournament", {
+        "seeded": seeded, "registrations": registrations_table(spark, feed_dir).unionByName(seeded)})
+    return _read(spark, version, "seeded")
 
 
 def add_players(spark, feed_dir):

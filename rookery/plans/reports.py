@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from rookery.functions.columns import DRAW, age_in_year, period_index
 from rookery.plans.games import RECENT_FORM_SQL, recent_form, tournament_standings
 from rookery.plans.integrity import (
-    GAMES_OUTSIDE_DATES_SQL, VALIDATE_GAME_REGISTRATIONS_SQL, games_outside_dates,
-    validate_game_registrations,
+    GAMES_OUTSIDE_DATES_SQL, VALIDATE_GAME_REGISTRATIONS_SQL, validate_game_registrations,
 )
 from rookery.plans.leaderboards import COUNTRY_TOP_SQL, country_top
 
@@ -43,21 +42,23 @@ def player_profile(players: DataFrame, rankings: DataFrame, appearances: DataFra
 def tournament_report(tournaments: DataFrame, games: DataFrame, appearances: DataFrame,
                       players: DataFrame, registrations: DataFrame) -> DataFrame:
     """Size, draw rate, winner and integrity counts of every tournament."""
-    game_counts = games.groupBy("tournament_id").agg(
-        F.count(F.lit(1)).alias("games"), F.count_if(F.col("result") == DRAW).alias("_draws"))
+    # Counted by day first: a tournament with a large share of the games then has one row for each day.
+    days = games.groupBy("tournament_id", "game_date").agg(
+        F.count(F.lit(1)).alias("_games"), F.count_if(F.col("result") == DRAW).alias("_draws"))
+    outside = (F.col("game_date") < F.col("start_date")) | (F.col("game_date") > F.col("end_date"))
+    game_counts = (days.join(tournaments.select("tournament_id", "start_date", "end_date"), "tournament_id")
+                   .groupBy("tournament_id").agg(F.sum("_games").alias("games"), F.sum("_draws").alias("_draws"),
+                                                 F.sum(F.when(outside, F.col("_games"))).alias("outside_dates")))
     player_counts = (appearances.select("tournament_id", "player_id").dropDuplicates()
                      .groupBy("tournament_id").agg(F.count(F.lit(1)).alias("players")))
     winners = (tournament_standings(players, appearances).filter(F.col("classement") == 1)
                .groupBy("tournament_id").agg(F.min("player_id").alias("winner_id")))
-    outside = games_outside_dates(games, tournaments).groupBy("tournament_id").agg(
-        F.count(F.lit(1)).alias("outside_dates"))
     unregistered = validate_game_registrations(games, registrations).groupBy("tournament_id").agg(
         F.count(F.lit(1)).alias("unregistered"))
     report = (tournaments.select("tournament_id", "name")
               .join(game_counts, "tournament_id", "left")
               .join(player_counts, "tournament_id", "left")
               .join(winners, "tournament_id", "left")
-              .join(outside, "tournament_id", "left")
               .join(unregistered, "tournament_id", "left"))
     zero = F.lit(0)
     return report.select(

@@ -10,9 +10,7 @@ file in the list so that "first file wins" rules stay expressible.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,14 +36,15 @@ def _typed(column: str, dtype: T.DataType):
     return text.try_cast(dtype)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = False,
-             empty_text: str | None = None) -> DataFrame:
-    """One CSV file or folder, header skipped, columns bound by position and typed.
+def csv_scan(spark: SparkSession, path: str | list[str], schema: T.StructType, line_breaks: bool = False,
+             empty_text: str | None = None, **more: Column) -> DataFrame:
+    """CSV files or folders, header skipped, columns bound by position and typed.
 
     ``line_breaks`` allows them inside quoted cells; a file is then read by one
     task, so large feeds should come as a folder of files. ``empty_text`` is
     what an empty cell of a text column holds. ``line_order`` rises with the
     place of a row: by the part number in the file's name, then by line.
+    ``more`` adds columns, which may refer to ``_metadata`` of the file.
     """
     raw = (spark.read.schema(_as_text(schema)).option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
            .option("multiLine", line_breaks).csv(path))
@@ -55,17 +54,27 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, line_breaks:
     order = part * (1 << 33) + place % (1 << 33) if line_breaks else place
     text = lambda f: _typed(f.name, f.dataType) if empty_text is None or not isinstance(f.dataType, T.StringType) else (
         F.coalesce(f.name, F.lit(empty_text)))
-    return raw.select(*[text(f).alias(f.name) for f in schema.fields], order.alias("line_order"))
+    return raw.select(*[text(f).alias(f.name) for f in schema.fields], order.alias("line_order"),
+                      *[column.alias(name) for name, column in more.items()])
 
 
 def csv_multi_scan(spark: SparkSession, paths: list[str], schema: T.StructType,
                    order_column: str = "source_order", **options) -> DataFrame:
-    """Several files appended in the given order; ``order_column`` holds each file's position.
+    """Several files or folders in one scan; ``order_column`` holds the position of each row's file in the list.
 
     ``options`` go to ``csv_scan``.
     """
-    parts = [csv_scan(spark, p, schema, **options).withColumn(order_column, F.lit(i)) for i, p in enumerate(paths)]
-    return reduce(DataFrame.unionByName, parts)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    positions = []
+    for i, path in enumerate(paths):
+        location = hadoop.Path(path)
+        positions += [F.lit(location.getFileSystem(conf).makeQualified(location).toString()), F.lit(i)]
+    position = F.create_map(*positions)
+    file = F.col("_metadata.file_path")
+    # A row's file is in the list itself, or its folder is.
+    folder = F.regexp_replace(file, "/[^/]*$", "")
+    return csv_scan(spark, paths, schema, **options, **{order_column: F.coalesce(F.try_element_at(position, file), F.try_element_at(position, folder))})
 
 
 def _in_file_order(raw: DataFrame, day) -> list:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections import defaultdict
 
 import pytest
@@ -82,3 +83,11 @@ def test_by_hand(spark):
     assert [r.player_id for r in g.standings_for_tournament(players, sides, 7).collect()] == [2, 1]
     assert got(g.performance_rating(players, sides)) == [(7, 1, 2, 1.5, 2100.0, 2300.0), (7, 2, 2, 0.5, 2000.0, 1800.0)]
     assert got(g.buchholz(players, sides)) == [(7, 1, 3, 7.5), (7, 2, 3, 4.5)]
+
+
+def test_report_counts_games_and_those_outside_the_dates(spark, data_root):
+    feed = os.path.join(data_root, "odd")
+    outside = Counter(r.tournament_id for r in jobs.games_outside_dates(spark, feed).collect())
+    played = Counter(r.tournament_id for r in jobs.load_games(spark, feed).collect())
+    report = jobs.tournament_report(spark, feed).collect()
+    assert report and all((r.games, r.outside_dates) == (played[r.tournament_id], outside[r.tournament_id]) for r in report)

@@ -127,3 +127,11 @@ def test_jobs_on_one_state_see_earlier_changes(spark, data_root, scratch):
     now = {r.player_id: r.rating for r in tables["players"].collect()}
     signed = jobs.read_feed(spark, feed, "player_signups").join(accepted.select("signup_id"), "signup_id", "left_semi").collect()
     assert all(now[r.player_id] == (None if r.rating is None else r.rating + delta.get(r.player_id, 0)) for r in signed)
+
+
+@pytest.mark.parametrize("name, rows, table", [("monthly_archive", "archived", "rankings"), ("seed_tournament", "seeded", "registrations")])
+def test_new_rows_and_their_table_are_published_together(spark, data_root, name, rows, table):
+    new = getattr(jobs, name)(spark, os.path.join(data_root, "odd"))
+    version = new.inputFiles()[0].split(f"/{rows}/")[0]
+    whole = spark.read.parquet(f"{version}/{table}")
+    assert new.count() > 0 and whole.select(new.columns).exceptAll(new).count() == whole.count() - new.count()

@@ -66,6 +66,9 @@ def test_csv_multi_scan_keeps_file_order(spark, scratch):
         paths.append(path)
     rows = sorted(csv_multi_scan(spark, paths, RATINGS_CSV).collect(), key=lambda r: r.source_order)
     assert [(r.source_order, r.elo_standard) for r in rows] == [(0, "2000"), (1, "2100")]
+    backwards = csv_multi_scan(spark, paths[::-1], RATINGS_CSV)
+    assert {(r.source_order, r.elo_standard) for r in backwards.collect()} == {(1, "2000"), (0, "2100")}
+    assert backwards._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
 
 
 def test_publish_and_read_back(spark, scratch):
