@@ -19,6 +19,7 @@ from rookery.plans import activity
 from rookery.plans import archive as ar
 from rookery.plans import elo
 from rookery.plans import game_ratings as gr
+from rookery.plans import corrections
 from rookery.plans import games as g
 from rookery.plans import history as hi
 from rookery.plans import integrity as ig
@@ -26,7 +27,7 @@ from rookery.plans import leaderboards as lb
 from rookery.plans import loading
 from rookery.plans import maintenance as mt
 from rookery.plans import monthly_import as mi
-from rookery.plans import outcome, pools, sketches, strength
+from rookery.plans import outcome, pools, register, sketches, strength, strict
 from rookery.plans import reports as rp
 from rookery.plans import stats as st
 from rookery.plans.views import register_views as _register_views
@@ -484,6 +485,38 @@ def _split_by_cutoff(df, column, cutoff=CUTOFF):
     return df.filter(F.col(column) < limit), df.filter(F.col(column) >= limit)
 
 
+def strict_load(spark, feed_dir):
+    """Build and publish the five tables from lines that break no rule, with the refused lines and their rules."""
+    players, tournaments = stored_players(spark, feed_dir), stored_tournaments(spark, feed_dir)
+    ratings = materialize(strict.judged_ratings(read_feed(spark, feed_dir, "rating_lists"), players))
+    registrations = materialize(strict.judged_registrations(read_feed(spark, feed_dir, "registration_lists"), players, tournaments))
+    accepted = lambda lines: lines.filter("rule is null")
+    games = materialize(strict.judged_games(read_feed(spark, feed_dir, "game_lists"), players, tournaments,
+                                            materialize(accepted(registrations).select("tournament_id", "player_id"))))
+    refused = [lines.filter("rule is not null").select(F.lit(name).alias("table_name"), "line_id", "rule")
+               for name, lines in (("rankings", ratings), ("registrations", registrations), ("games", games))]
+    version = _publish(spark, "strict_load", {
+        "players": players, "rankings": loading.load_rankings(accepted(ratings), players), "tournaments": tournaments,
+        "registrations": loading.load_registrations(accepted(registrations)), "games": loading.load_games(accepted(games)),
+        "quarantine": reduce(DataFrame.union, refused)}, RANKINGS_LAYOUT)
+    return _read(spark, version, "quarantine")
+
+
+def corrected_standings(spark, feed_dir):
+    """Apply corrected reports and tournament deletions to the games, log each change, and show whose standing changes."""
+    players, reports = stored_players(spark, feed_dir), read_feed(spark, feed_dir, "game_lists")
+    deleted = mt.requested_tournament_deletions(tournaments_table(spark, feed_dir), read_feed(spark, feed_dir, "removal_requests"))
+    old = materialize(loading.load_games(reports))
+    new = materialize(loading.load_games(reports, corrected=True).join(deleted.select("tournament_id"), "tournament_id", "left_anti").select(*old.columns))
+    version = _publish(spark, "corrected_standings", {"games": new, "game_changes": corrections.game_changes(old, new)})
+    return corrections.changed_standings(players, old, new, _read(spark, version, "game_changes"))
+
+
+def same_person(spark, feed_dir):
+    """Players who may stand in the register twice, under two ids."""
+    return register.same_person(players_table(spark, feed_dir))
+
+
 def monthly_archive(spark, feed_dir, as_of=AS_OF):
     """Snapshot players missing from the as_of month into the history, once."""
     players = players_table(spark, feed_dir)

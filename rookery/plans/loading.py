@@ -118,14 +118,15 @@ def assign_missing_game_ids(reports: DataFrame, base: Column) -> DataFrame:
         "game_id", F.col("_assigned")).drop("_assigned")
 
 
-def load_games(game_lists: DataFrame) -> DataFrame:
-    """One row per game: the first report per id wins; missing ids are assigned.
+def load_games(game_lists: DataFrame, corrected: bool = False) -> DataFrame:
+    """One row per game: the first report per id wins, or the last if ``corrected``; missing ids are assigned.
 
     Reports without an id take ids after the largest given id, in arrival
     order. Draws are spelled '1/2-1/2'. Nothing else is filtered.
     """
     with_id = game_lists.filter(F.col("game_id").isNotNull())
-    first = first_per_key(with_id, ["game_id"], [F.col("received_at"), F.col("line_id")])
+    order = [F.col("received_at"), F.col("line_id")]
+    first = first_per_key(with_id, ["game_id"], [c.desc() for c in order] if corrected else order)
     largest = game_lists.agg(F.coalesce(F.max("game_id"), F.lit(0)).cast("long")).scalar()
     assigned = assign_missing_game_ids(game_lists.filter(F.col("game_id").isNull()), largest)
     return game_columns(first).unionByName(game_columns(assigned))

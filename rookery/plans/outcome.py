@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from rookery.functions.columns import BLACK_WIN, DRAW, VALID_RESULTS, WHITE_WIN, as_date
 
+#: Steps of the optimiser; a fit takes about 20.
+MOST_STEPS = 100
 FEATURES = ["diff", "abs_diff", "diff_sq", "level", "level_sq"]
 
 
@@ -39,18 +41,22 @@ def eligible_games(games: DataFrame, players: DataFrame) -> DataFrame:
         level.alias("level"), (level * level).alias("level_sq"))
 
 
-def outcome_pipeline(reg: float = 1e-4) -> Pipeline:
+def outcome_pipeline(reg: float = 1e-4, most_steps: int = MOST_STEPS) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="control", outputCol="control_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["control_idx"], outputCols=["control_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=FEATURES + ["control_vec"], outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=reg, maxIter=100, tol=1e-7,
+        LogisticRegression(family="multinomial", regParam=reg, maxIter=most_steps, tol=1e-7,
                            labelCol="label"),
     ])
 
 
-def fit_outcome_model(train: DataFrame) -> PipelineModel:
-    return outcome_pipeline().fit(train)
+def fit_outcome_model(train: DataFrame, most_steps: int = MOST_STEPS) -> PipelineModel:
+    """The fitted model; raises ArithmeticError if the fit is not finished after ``most_steps`` steps."""
+    model = outcome_pipeline(most_steps=most_steps).fit(train)
+    if model.stages[-1].summary.totalIterations >= most_steps:
+        raise ArithmeticError(f"The outcome model is not fitted after {most_steps} steps; allow more.")
+    return model
 
 
 def score_games(model: PipelineModel, games: DataFrame) -> DataFrame:
