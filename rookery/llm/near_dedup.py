@@ -24,21 +24,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm.text_buffers import LOWER, mix, shingle_codes, split_words, text_blocks, word_codes
+from rookery.llm.text_buffers import LOWER, WHITE_SPACE, mix, shingle_codes, split_words, text_blocks, word_codes
 from rookery.operators.components import connected_components
-from rookery.operators.materialize import materialize
+from rookery.operators.materialize import discard, materialize
 
 SHINGLE_WORDS = 5
 #: Link at 75 shared shingles or more out of 100 in either text.
 SIMILAR_PERCENT = 75
-#: At that similarity, one pair in 280,000 shares no band.
-BANDS, BAND_ROWS = 40, 4
+#: At that similarity, one pair in 128,000 shares no band. Of pairs with a similarity of 0.3, one in 23 does share one.
+BANDS, BAND_ROWS = 60, 6
 #: Shingles that one block of a bucket holds on average at most.
 BLOCK_SHINGLES = 2_000_000
+#: Lists of ids go to the texts or sets that they name, and not the other way round, up to this many rows of a few numbers each.
+BROADCAST_ROWS = 1_000_000
 
 _RING_BITS = 20
-_GAP = np.zeros(256, bool)
-_GAP[[32, 9, 10, 11, 12, 13]] = True
 _ring: list[np.ndarray] = []
 
 
@@ -46,7 +46,7 @@ def shingle_sets(column) -> Iterator[np.ndarray]:
     """For each text of an Arrow column, the sorted codes of its distinct shingles."""
     for _, _, data, offsets in text_blocks(column):
         data = LOWER[data]
-        starts, ends, words = split_words(data, offsets, _GAP)
+        starts, ends, words = split_words(data, offsets, WHITE_SPACE)
         codes, bounds = shingle_codes(word_codes(data, starts, ends), words, SHINGLE_WORDS)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             own = np.sort(codes[a:b])
@@ -164,19 +164,28 @@ def _own_block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
 
 
+def _sent_if_short(ids: DataFrame) -> DataFrame:
+    """A stored list of ids, to be joined by broadcast if it is short enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def links_to_centres(sets: DataFrame, members: DataFrame) -> DataFrame:
     """Links between documents and the smallest id of each of their buckets."""
-    pairs = materialize(members.filter("doc_id != centre").select("doc_id", "n_shingles", "centre").distinct())
+    # A set with far fewer shingles than the other cannot share enough of them.
+    alike = F.expr(f"100 * least(n_shingles, centre_shingles) >= {SIMILAR_PERCENT} * greatest(n_shingles, centre_shingles)")
+    pairs = materialize(members.filter((F.col("doc_id") != F.col("centre")) & alike).select("doc_id", "n_shingles", "centre").distinct())
     # Stored, so that Spark can split the join where one centre has a large share of the documents.
     centres = materialize(pairs.groupBy("centre").agg(_blocks(F.sum("n_shingles")).alias("blocks")))
-    places = pairs.join(centres, "centre").select("doc_id", "centre", _own_block(F.col("blocks")).alias("block")).union(
-        centres.select(F.col("centre").alias("doc_id"), "centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    return sets.join(places, "doc_id").groupBy("centre", "block").applyInArrow(_link_to_centre, _LINKS)
+    places = materialize(pairs.join(centres, "centre").select("doc_id", "centre", _own_block(F.col("blocks")).alias("block")).union(
+        centres.select(F.col("centre").alias("doc_id"), "centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))))
+    links = materialize(sets.join(_sent_if_short(places), "doc_id").groupBy("centre", "block").applyInArrow(_link_to_centre, _LINKS))
+    discard(pairs, centres, places)
+    return links
 
 
 def links_between_parts(sets: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
-    """Links that join different components inside a bucket."""
-    members = materialize(members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    """Links that join different components inside a bucket, whose smallest id has met all others already."""
+    members = materialize(members.filter("doc_id != centre").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                           .select("doc_id", "n_shingles", "band", F.coalesce("component", "doc_id").alias("part")))
     parts = members.groupBy("band", "part").agg(F.sum("n_shingles").alias("shingles"))
     largest = F.max(F.struct("shingles", "part"))
@@ -192,9 +201,11 @@ def links_between_parts(sets: DataFrame, members: DataFrame, components: DataFra
                           .when((block < F.col("others")) & (block < F.col("own")), 1).otherwise(0))
     meetings = F.transform(F.filter(F.sequence(F.lit(0), F.col("last")), lambda block: block != F.col("own")), lambda block: F.struct(
         F.least("own", block).alias("low"), F.greatest("own", block).alias("high"), side(block).alias("side")))
-    places = (members.join(buckets, "band").withColumns({"own": own, "last": last})
-              .select("doc_id", "band", "part", F.inline(meetings)))
-    return sets.join(places, "doc_id").groupBy("band", "low", "high").applyInArrow(_link_block, _LINKS)
+    places = materialize(members.join(buckets, "band").withColumns({"own": own, "last": last})
+                         .select("doc_id", "band", "part", F.inline(meetings)))
+    links = materialize(sets.join(_sent_if_short(places), "doc_id").groupBy("band", "low", "high").applyInArrow(_link_block, _LINKS))
+    discard(members, buckets, places)
+    return links
 
 
 def similar_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -202,16 +213,22 @@ def similar_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     first = sketches.filter("doc_id is not null and set_key is not null").groupBy("set_key").agg(
         F.min(F.struct("doc_id", "n_shingles", "bands")).alias("d")).select("d.*")
     entries = materialize(first.select("doc_id", "n_shingles", F.explode("bands").alias("band")))
-    same = [F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("centre"),
+    same = [F.count(F.lit(1)).alias("members"), F.min(F.struct("doc_id", "n_shingles")).alias("centre"),
             F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).alias("y")]
     # Buckets with the same members count once.
     buckets = materialize(entries.groupBy("band").agg(*same).filter("members > 1")
-                          .groupBy("members", "centre", "x", "y").agg(F.min("band").alias("band")).select("band", "centre"))
-    members = materialize(entries.join(buckets, "band"))
+                          .groupBy("members", "centre", "x", "y").agg(F.min("band").alias("band"))
+                          .select("band", F.col("centre.doc_id").alias("centre"), F.col("centre.n_shingles").alias("centre_shingles")))
+    members = materialize(entries.join(_sent_if_short(buckets), "band"))
+    discard(entries, buckets)
     # Only documents that share a bucket need their full sets, but those need them several times.
-    sets = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets_of, "doc_id long, codes binary"))
-    to_centres = materialize(links_to_centres(sets, members))
-    return to_centres.union(links_between_parts(sets, members, connected_components(to_centres)))
+    shared = materialize(members.select("doc_id").distinct())
+    sets = materialize(docs.join(_sent_if_short(shared), "doc_id", "left_semi").mapInArrow(_sets_of, "doc_id long, codes binary"))
+    to_centres = links_to_centres(sets, members)
+    components = connected_components(to_centres)
+    links = to_centres.union(links_between_parts(sets, members, components))
+    discard(members, shared, sets, components)
+    return links
 
 
 def near_copies(docs: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ def test_same_as_comparing_all_pairs(spark, documents, monkeypatch):
     kept = without_near_copies(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [r[0] for r in want if r[3]]
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1500)  # large buckets in several blocks
+    monkeypatch.setattr(near_dedup, "BROADCAST_ROWS", 0)
     assert sorted(map(tuple, near_copies(docs).collect())) == want
 
 
@@ -72,3 +73,15 @@ def test_signature_estimates_similarity():
 def test_sample_documents(spark, tables):
     rows = [tuple(r) for r in spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()]
     assert sorted(map(tuple, near_duplicates(spark, tables).collect())) == brute_force(rows)
+
+
+def long_words():
+    """Two words of 1,024 letters whose letters' sums of powers agree modulo 2 ** 64."""
+    odd = [bin(i).count("1") % 2 for i in range(1024)]
+    return "".join("ab"[o] for o in odd), "".join("ba"[o] for o in odd)
+
+
+def test_different_long_words_are_different(documents):
+    one, other = long_words()
+    rows = [(1, f"{one} is a word"), (2, f"{other} is a word"), (3, one), (4, other)]
+    assert [r.component_id for r in near_copies(documents(rows)).orderBy("doc_id").collect()] == [1, 2, 3, 4]
