@@ -19,7 +19,7 @@ from rookery.plans import activity
 from rookery.plans import archive as ar
 from rookery.plans import elo
 from rookery.plans import game_ratings as gr
-from rookery.plans import corrections
+from rookery.plans import corrections, forecast
 from rookery.plans import games as g
 from rookery.plans import history as hi
 from rookery.plans import integrity as ig
@@ -398,6 +398,15 @@ def fair_play_screen(spark, feed_dir):
     return gr.fair_play_screen(games_table(spark, feed_dir), _rating_histories(spark, feed_dir))
 
 
+def rating_forecast(spark, feed_dir, cutoff="2024-11-01"):
+    """Forecast every player's standard rating half a year ahead; the model is kept under the warehouse folder."""
+    courses = materialize(forecast.rating_courses(read_feed(spark, feed_dir, "rating_lists"), stored_players(spark, feed_dir)))
+    model = forecast.fit_forecast(courses, cutoff)
+    if model:
+        model.write().save(new_run_location(warehouse_dir(spark), "rating_forecast"))
+    return forecast.rating_forecast(courses, cutoff, model)
+
+
 def unbeaten_runs(spark, feed_dir):
     """Each player's longest run of games without a loss."""
     return activity.unbeaten_runs(appearances_table(spark, feed_dir))

@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+import pytest
 
 from rookery import jobs
 from rookery.plans.pools import player_pools
@@ -129,3 +130,32 @@ def test_outcome_model_beats_base_rates(spark, data_root):
     for r in scored.values():
         assert abs(r.p_white + r.p_draw + r.p_black - 1) < 1e-6
     assert model <= 0.95 * prior
+
+
+def test_unfinished_outcome_fit_is_reported(spark, data_root):
+    from rookery.plans.outcome import eligible_games, fit_outcome_model
+    feed = os.path.join(data_root, "odd")
+    games = eligible_games(jobs.load_games(spark, feed), jobs.load_players(spark, feed))
+    with pytest.raises(ArithmeticError):
+        fit_outcome_model(games, most_steps=2)
+
+
+def test_forecast_beats_the_last_rating(spark, data_root):
+    feed = os.path.join(data_root, "sf0.01")
+    found = {r.player_id: r for r in jobs.rating_forecast(spark, feed).collect()}
+    history = jobs.history_table(spark, feed)
+    seen = {r.player_id for r in history.filter("rating is not null and year * 12 + month < 2024 * 12 + 11").select("player_id").distinct().collect()}
+    assert found.keys() == seen and all(r.forecast is not None for r in found.values())
+    later = {r.player_id: r.rating for r in history.filter("year = 2025 and month = 4 and rating is not null").orderBy("received_at", "line_id").collect()}
+    both = later.keys() & found.keys()
+    error = lambda column: sum(abs(later[i] - found[i][column]) for i in both) / len(both)
+    assert len(both) > 100 and error("forecast") <= 0.95 * error("last_rating"), (error("forecast"), error("last_rating"))
+
+
+def test_forecast_without_history(spark):
+    from rookery.plans.forecast import fit_forecast, rating_forecast
+    schema = "player_id long, birth_year int, course array<struct<list_date: date, rating: int>>"
+    courses = spark.sql("SELECT 1L AS player_id, CAST(NULL AS INT) AS birth_year, array(struct(DATE'2024-10-01' AS list_date, 1800 AS rating)) AS course")
+    assert fit_forecast(courses, "2024-11-01") is None
+    assert [tuple(r) for r in rating_forecast(courses, "2024-11-01", None).collect()] == [(1, 1800, 1800.0)]
+    assert fit_forecast(spark.createDataFrame([], schema), "2024-11-01") is None
