@@ -1,12 +1,10 @@
 """Distinct counts and quantiles, estimated where a sketch pays off.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna quantile
-summary (``percentile_approx``) are built per partition and merged, so a
-month or country holding most of the rows never funnels its values into one
-task. A HyperLogLog++ buffer holds thousands of registers per group, so
-for many small groups (opponents per player) counting distinct pairs
-exactly is both cheaper and exact: the pairs are deduplicated map-side and
-counted with a partial aggregation.
+The Greenwald-Khanna quantile summary (``percentile_approx``) is built per
+partition and merged, so a country holding most of the rows never funnels its
+values into one task. Distinct players are counted exactly: a sketch precise
+enough holds many thousand registers per group, which costs more than
+deduplicating pairs map-side and counting them with a partial aggregation.
 """
 
 from __future__ import annotations
@@ -23,11 +21,11 @@ def approx_distinct_opponents(appearances: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("double").alias("opponents_est")))
 
 
-def approx_monthly_active(appearances: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct active players per calendar month of play."""
+def approx_monthly_active(appearances: DataFrame) -> DataFrame:
+    """Number of distinct active players per calendar month of play (counted exactly; see the module note)."""
     return (appearances.filter(F.col("game_date").isNotNull())
-            .groupBy(F.year("game_date").alias("year"), F.month("game_date").alias("month"))
-            .agg(F.approx_count_distinct("player_id", rsd).cast("double").alias("active_est")))
+            .select(F.year("game_date").alias("year"), F.month("game_date").alias("month"), "player_id").dropDuplicates()
+            .groupBy("year", "month").agg(F.count(F.lit(1)).cast("double").alias("active_est")))
 
 
 def approx_rating_quantiles(players: DataFrame, accuracy: int = 10000) -> DataFrame:
