@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions.columns import DRAW, age_in_year, period_index
 from rookery.plans.games import RECENT_FORM_SQL, recent_form, tournament_standings
-from rookery.plans.integrity import (
-    GAMES_OUTSIDE_DATES_SQL, VALIDATE_GAME_REGISTRATIONS_SQL, validate_game_registrations,
-)
+from rookery.plans.integrity import validate_game_registrations
 from rookery.plans.leaderboards import COUNTRY_TOP_SQL, country_top
 
 
