@@ -39,6 +39,7 @@ from rookery.sources.tables import current_tables, publish_tables
 from rookery.streaming import games as stream_games
 from rookery.streaming import late_games as stream_late
 from rookery.streaming import ratings as stream_ratings
+from rookery.streaming import release as stream_release
 
 AS_OF = "2025-05-01"
 CUTOFF = "2025-01-01 00:00:00"
@@ -813,6 +814,13 @@ def stream_late_games(spark, feed_dir, root=None):
         spark, stream_late.run_late_games(spark, feed_dir, root, _feed_pattern("game_lists")))
 
 
+def stream_game_release(spark, feed_dir, root=None):
+    """Stream game reports that wait until both players' registrations have arrived."""
+    root = _stream_root(spark, "stream_game_release", root)
+    return stream_release.read_released_games(spark, stream_release.run_game_release(
+        spark, feed_dir, root, _feed_pattern("game_lists"), _feed_pattern("registration_lists")))
+
+
 def stream_rating_sync(spark, feed_dir, root=None):
     """Stream current ratings from arriving rating rows."""
     players = players_table(spark, feed_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -10,9 +11,11 @@ import pyarrow.parquet as pq
 from compare import rows
 from rookery import jobs
 from rookery.plans.loading import load_games
+from rookery.schemas import GAME_LISTS, REGISTRATION_LISTS
 from rookery.sources.feeds import read_feed
 from rookery.streaming.games import ASSIGNED_ID_BASE, run_game_ingest
 from rookery.streaming.late_games import read_late_games, run_late_games
+from rookery.streaming.release import read_released_games, run_game_release
 
 
 def _split_feed(feed_dir: str, out_dir: str, parts: int) -> None:
@@ -72,3 +75,27 @@ def test_one_file_and_shuffled_parts_and_small_batches_agree(spark, data_root, s
     assert jobs.stream_game_ingest(spark, split).count() == jobs.load_games(spark, whole).count()
     path = run_late_games(spark, split, os.path.join(scratch, "small"), "game_lists.parque[t]", files_per_batch=1)
     assert rows(read_late_games(spark, path).collect()) == rows(jobs.stream_late_games(spark, whole).collect())
+
+
+def test_reports_wait_for_registrations_over_restarts(spark, scratch):
+    """Two runs on one checkpoint; a report waits for a registration that only the second run sees."""
+    at = lambda hour: datetime(2024, 5, 1, hour)
+    # Made up for the test: (game_id, tournament_id, white_id, black_id, received_at, line_id).
+    reports = [[(10, 1, 1, 2, at(1), 1), (None, 1, 1, 3, at(2), 2), (12, 1, None, 2, at(3), 3), (10, 1, 1, 2, at(1), 1)],
+               [(14, 1, 2, 1, at(9), 4), (15, 2, 1, 2, at(9), 5), (16, 1, 1, 1, at(9), 6)]]
+    # (tournament_id, player_id, received_at, line_id); player 1 registers twice, player 2 of tournament 2 never.
+    arrivals = [[(1, 1, at(4), 1), (1, 2, at(5), 2), (2, 1, at(5), 3)], [(1, 3, at(8), 4), (1, 1, at(8), 5)]]
+    root = os.path.join(scratch, "state")
+
+    def arrive(feed, names, schema, rows_of, run):
+        full = [tuple(dict(zip(names, r)).get(f.name) for f in schema) for r in rows_of]
+        spark.createDataFrame(full, schema).coalesce(1).write.parquet(f"{scratch}/{feed}_{run}.parquet")
+
+    released = []
+    for run in (0, 1):
+        arrive("games", ("game_id", "tournament_id", "white_id", "black_id", "received_at", "line_id"), GAME_LISTS, reports[run], run)
+        arrive("registrations", ("tournament_id", "player_id", "received_at", "line_id"), REGISTRATION_LISTS, arrivals[run], run)
+        path = run_game_release(spark, scratch, root, "games_*.parquet", "registrations_*.parquet", files_per_batch=1)
+        released.append(sorted(tuple(r) for r in read_released_games(spark, path).collect()))
+    assert released[0] == [(1, 10, 1, at(5))]
+    assert released[1] == [(1, 10, 1, at(5)), (2, None, 1, at(8)), (4, 14, 1, at(9)), (6, 16, 1, at(9))]
