@@ -1,8 +1,9 @@
 """Linear-chain conditional random field over word shapes, on numpy batches.
 
 A word is described by what it looks like (length, digits, letters, signs at
-its edges and inside) and by the looks of its neighbours, never by its
-spelling. Training maximises the likelihood of a small labelled table;
+its edges and inside) and by the looks of its neighbours. Only short words
+without digits are also told apart by their spelling, as "order" and "phone"
+say what a number after them is. Training maximises the likelihood of a small labelled table;
 decoding finds the best tags of many sequences at once by Viterbi.
 """
 
@@ -24,10 +25,12 @@ def looks(word: str) -> tuple[str, ...]:
     parts = "-".join(str(len(p)) if p.isdigit() else "a" for p in core.replace(".", "-").split("-")[:5]) if digits and len(core) < 24 else ""
     size = next(k for k, most in enumerate((0, 1, 2, 4, 6, 9, 12, 15, 19, 31, 1 << 60)) if len(core) <= most)
     return (f"kind {kind}", f"size {kind} {size}", f"parts {parts}", f"digits {min(digits, 12)} {kind}",
-            "inside " + "".join(s for s in _SIGNS if s in core), f"case {core[:1].isupper()} {kind}")
+            "inside " + "".join(s for s in _SIGNS if s in core), f"case {core[:1].isupper()} {kind}",
+            "starts " + ("0" if core[:1] == "0" else "(" if word[:1] == "(" else kind),
+            "word " + core.lower().rstrip("=") if letters and not digits and len(core) <= 12 else "word")
 
 
-NEIGHBOURS = (0, -1, 1)
+NEIGHBOURS = (0, -1, 1, -2)
 WIDTH = len(looks("x")) * len(NEIGHBOURS)
 
 
@@ -92,8 +95,10 @@ def train(sentences: list[tuple[list[str], list[str]]], outside: str, rounds: in
     model.emit = np.zeros((len(model.features) + 1, s))
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in (model.emit, model.step)]
     truth = np.eye(s)[y] * real[:, :, None]
+    known = x[real] % len(model.emit)  # the last row is for what is missing
     for k in range(1, rounds + 1):
-        scores = np.where(real[:, :, None], model.emit[x].sum(2), 0)
+        scores = np.zeros((n, longest, s))
+        scores[real] = model.emit[known].sum(1)
         forward, backward = [scores[:, 0]], [np.zeros((n, s))]
         log_sum = lambda v, axis: np.log(np.exp(v - v.max(axis, keepdims=True)).sum(axis)) + v.max(axis)
         for t in range(1, longest):
@@ -105,8 +110,8 @@ def train(sentences: list[tuple[list[str], list[str]]], outside: str, rounds: in
         backward.reverse()
         total = log_sum(forward[-1], 1)
         share = np.exp(np.stack(forward, 1) + np.stack(backward, 1) - total[:, None, None]) * real[:, :, None]
-        emit, step = np.zeros_like(model.emit), np.zeros_like(model.step)
-        np.add.at(emit, x, np.broadcast_to((truth - share)[:, :, None, :], (*x.shape, s)))
+        off, step = (truth - share)[real], np.zeros_like(model.step)
+        emit = np.stack([np.bincount(known.ravel(), np.repeat(off[:, t], WIDTH), len(model.emit)) for t in range(s)], 1)
         for t in range(1, longest):
             pair = np.exp(forward[t - 1][:, :, None] + model.step + (scores[:, t] + backward[t])[:, None, :] - total[:, None, None])
             step += ((truth[:, t - 1, :, None] * truth[:, t, None, :] - pair) * real[:, t, None, None]).sum(0)

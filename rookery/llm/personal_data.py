@@ -1,18 +1,20 @@
 """Find personal data: four kinds by pattern, others by a conditional random field.
 
 Emails, IP addresses, card numbers and international phone numbers have exact
-patterns and checks. Local phone numbers, identity numbers and access keys
-look different everywhere; a model of word shapes, trained from the labelled
-sentences below, finds them. All of these hold digits, so the model reads the
+patterns and checks. Local phone numbers, identity numbers, bank accounts and
+access keys look different everywhere; a model of word shapes, trained from the
+labelled sentences below, finds them. All of these hold digits, so the model reads the
 stretches of words around digits; words further away lie outside by definition.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from bisect import bisect
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +23,10 @@ from pyspark.sql import functions as F
 from rookery.llm.crf import Crf, train
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-ADDED_KINDS = ("local_phone", "identity_number", "access_key")
-#: Words on either side of one with a digit that the model reads, and the longest stretch it reads at once.
-CONTEXT_WORDS, LONGEST_STRETCH = 2, 200
+ADDED_KINDS = ("local_phone", "identity_number", "bank_account", "access_key")
+#: Words on either side of one with a digit that the model reads, the longest stretch it reads at once,
+#: and how many words two neighbouring stretches share.
+CONTEXT_WORDS, LONGEST_STRETCH, SHARED_WORDS = 2, 200, 20
 
 #: Made-up sentences to learn from; ``[kind|words]`` marks personal data.
 LABELLED_SENTENCES = """
@@ -69,6 +72,47 @@ about 10000 rows and 250000 words
 the years 1939-1945 and 2001-2010
 """
 
+#: Common forms of each kind: # is a digit, ^ a capital letter, ~ a small letter or digit, & a hexadecimal digit.
+FORMS = {
+    "local_phone": ["555-####", "###-####", "(###) ###-####", "###-###-####", "###.###.####", "### ### ####", "0#### ######",
+                    "0### ######", "0## ######", "0##-######", "0##/######", "(0##) #### ####", "0## #### ####", "0# ## ## ## ##", "0##########"],
+    "identity_number": ["###-##-####", "### ## ####", "#########", "^########", "^^#######", "^##^##^##", "^^ ## ## ## ^", "^^######^",
+                        "########^", "######-####"],
+    "bank_account": ["DE## #### #### #### #### ##", "GB## ^^^^ #### #### #### ##", "FR## #### #### #### #### #### ###", "NL##^^^^##########",
+                     "DE####################", "ES######################"],
+    "access_key": ["&{40}", '"&{40}"', "&{32}", "&{64}", "AKIA^{6}#^{4}#^{4}", "AKIA^{9}#^{6}", "AKIA#^{8}#^{6}", "sk-~{32}", "ghp_~{36}", '"~{30}"', "xoxb-#{12}-~{24}"],
+    "outside": ["####", "######", "#########", "###-####", "###-##", "##-##", "### ####", "20##-0#-1#", "0#.1#.20##", "1#:0#", "#,###.##", "#.#.#", "##%",
+                "^##", "^^-####", "#### ####", "0##", "## ## ##", "##.###", "###.###.###", "### ###", "# ### ###", "### 000 to ### 000", "## ### and ## ###",
+                "## ## ## ## ## ## ## ## ##", "# # # # # # # #", "### ### ### ### ### ###", "#### #### #### #### #### ####", "### ## #### # ## ### ##"],
+}
+SETTINGS = {
+    "local_phone": ["call {} after six", "my phone number is {} now", "tel. {} during the day", "ring me on {}", "Mobile: {}", "fax {} or write",
+                    "reach us at {} today", "text {}, please", "contact {} for help", "Phone {}", "telephone {} and ask", "cell {}", "dial {} at night", "ring {} tonight"],
+    "identity_number": ["her social security number is {} as filed", "SSN {}", "passport {} was lost", "identity card {} expires soon",
+                        "national insurance number {} on the form", "tax id {}, see below", "ssn: {} and name", "passport no. {}"],
+    "bank_account": ["IBAN {}", "pay into account {} please", "iban: {} by Friday", "transfer it to {} today"],
+    "access_key": ["token = {} in the file", "key {} leaked", "secret: {} do not share", "api_key = {}", "export KEY {} first", "password {} was set"],
+    "outside": ["order {} was sent", "invoice {} of May", "part {} fits well", "see pages {} for more", "about {} people came", "on {} we met", "version {} of it",
+                "they sold {} units", "item {}", "ticket {} is closed", "Order no. {}", "the score was {} then", "row {} | total", "room {} upstairs"],
+}
+SETTINGS_PER_FORM = 6
+#: A local phone number has this many digits; rows of a table have more.
+PHONE_DIGITS = range(6, 13)
+
+
+def sentences_of_forms() -> list[str]:
+    """Each form with made-up digits and letters in several settings, marked like the sentences above."""
+    rng = random.Random(5)
+    signs = {"#": "0123456789", "^": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "~": "abcdefghijklmnopqrstuvwxyz0123456789", "&": "0123456789abcdef"}
+    fill = lambda m: "".join(rng.choices(signs[m[1]], k=int(m[2] or 1)))
+    made = []
+    for kind, forms in FORMS.items():
+        for form in forms:
+            for setting in rng.sample(SETTINGS[kind], min(SETTINGS_PER_FORM, len(SETTINGS[kind]))):
+                value = re.sub(r"([#^~&])(?:\{(\d+)\})?", fill, form)
+                made.append(setting.format(value if kind == "outside" else f"[{kind}|{value}]"))
+    return made
+
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A run of digits is tried once, from its start, which keeps long runs cheap.
@@ -122,18 +166,17 @@ def labelled_words(sentence: str) -> tuple[list[str], list[str]]:
 
 
 def train_on_sentences(table: str = LABELLED_SENTENCES) -> Crf:
-    return train([labelled_words(line) for line in table.strip().splitlines()], "outside")
+    return train([labelled_words(line) for line in [*table.strip().splitlines(), *sentences_of_forms()]], "outside")
 
 
-def _stretches(text: str) -> Iterator[list[tuple[int, int]]]:
+def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
     """Spans of words near a digit, as runs without gaps."""
     words = [m.span() for m in _WORD.finditer(text)]
     run: list[int] = []
     for i in sorted({bisect(words, (m.end(), 0)) - 1 for m in _NUMBER.finditer(text)}):
         first = max(0, i - CONTEXT_WORDS)
-        if run and (first > run[-1] + 1 or len(run) >= LONGEST_STRETCH):
+        if run and first > run[-1] + 1:
             yield [words[k] for k in run]
-            first = max(first, run[-1] + 1)
             run = []
         run += range(max(first, run[-1] + 1) if run else first, min(len(words), i + CONTEXT_WORDS + 1))
     if run:
@@ -141,11 +184,21 @@ def _stretches(text: str) -> Iterator[list[tuple[int, int]]]:
 
 
 def added_spans(model: Crf, texts: list[str]) -> list[list[tuple[str, int, int]]]:
-    """What the model finds in each text, without edge punctuation."""
-    stretches = [(k, run) for k, text in enumerate(texts) for run in _stretches(text)]
-    tagged = model.decode([model.encode([texts[k][a:b] for a, b in run]) for k, run in stretches])
+    """What the model finds in each text, without edge punctuation.
+
+    A long run of words is read in stretches that overlap; a word in two of
+    them has the tag of the one where it lies further from the edge.
+    """
+    runs = [(k, run) for k, text in enumerate(texts) for run in _runs(text)]
+    stretches = [(r, at) for r, (_, run) in enumerate(runs)
+                 for at in range(0, max(1, len(run) - SHARED_WORDS), LONGEST_STRETCH - SHARED_WORDS)]
+    tagged = model.decode([model.encode([texts[runs[r][0]][a:b] for a, b in runs[r][1][at:at + LONGEST_STRETCH]]) for r, at in stretches])
+    tags_of = [np.zeros(len(run), np.int64) for _, run in runs]
+    for (r, at), own in zip(stretches, tagged):
+        known = SHARED_WORDS // 2 if at else 0
+        tags_of[r][at + known:at + len(own)] = own[known:]
     found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-    for (k, run), tags in zip(stretches, tagged):
+    for (k, run), tags in zip(runs, tags_of):
         i = 0
         while i < len(run):
             j = i
@@ -156,8 +209,9 @@ def added_spans(model: Crf, texts: list[str]) -> list[list[tuple[str, int, int]]
                 inside = texts[k][start:end]
                 end -= len(inside) - len(inside.rstrip(".,;:!?\"'*#$%&"))
                 start += len(inside) - len(inside.lstrip(".,;:!?\"'*#$%&"))
-                if _DIGIT.search(texts[k], start, end):
-                    found[k].append((model.tags[tags[i]], start, end))
+                kind, digits = model.tags[tags[i]], len(_DIGIT.findall(texts[k], start, end))
+                if digits in PHONE_DIGITS or digits and kind != "local_phone":
+                    found[k].append((kind, start, end))
             i = j
     return found
 
