@@ -67,7 +67,7 @@ def test_statistics(players, games):
     assert tuples(st.strong_countries(players, 2350)) == [("FRA", 2500.0), ("GER", 2350.0)]
     # Of seven players one has no rating and counts as the lowest.
     assert {r.name: r.percentile for r in st.rating_percentile(players, 4).collect()} == {"Ada": 1.0, "Flo": pytest.approx(5 / 6), "Bo": 0.5, "Cy": 0.5}
-    assert tuples(st.age_buckets(players, AS_OF)) == [(10, 2), (20, True), (30, True), (70, 2)]
+    assert tuples(st.age_buckets(players, AS_OF)) == [(10, 2), (20, 1), (30, 1), (70, 2)]
     assert dict(tuples(st.result_distribution(games))) == {"1-0": 3, "0-1": 2, "1/2-1/2": 1, "*": 1, None: 1}
 
 
@@ -82,14 +82,14 @@ def test_rating_history(players, rankings):
     assert set(tuples(h.yearly_progress(rankings))) == yearly
     assert tuples(h.top_progress(rankings, players)) == [(1, "Ada", 100), (3, "Cy", 50), (2, "Bo", 0)]
     summary = {(r.year, r.month): (r.rated, r.top_rating, r.newcomers) for r in h.monthly_summary(rankings).collect()}
-    assert summary == {(2024, 12): (1, 2300, True), (2025, 1): (2, 2500, True), (2025, 2): (1, 2400, True), (2025, 3): (4, 2700, True)}
+    assert summary == {(2024, 12): (1, 2300, 1), (2025, 1): (2, 2500, 1), (2025, 2): (1, 2400, 1), (2025, 3): (4, 2700, 1)}
     volatility = {r.player_id: tuple(r)[2:] for r in h.rating_volatility(rankings, players).collect()}
     assert volatility == {1: (1, 95.0, None), 3: (2, 50.0, 0.0)}
 
 
 def test_crosstable(players, games):
     found = {(r.tournament_id, r.player_id, r.opponent_id): tuple(r)[-3:] for r in g.tournament_crosstable(appearances(games)).collect()}
-    assert found[7, 1, 2] == (2, 2.0, True) and found[7, 2, 1] == (2, 0.0, True) and found[7, 3, 2] == (1, 0.5, 0)
+    assert found[7, 1, 2] == (2, 2.0, 1) and found[7, 2, 1] == (2, 0.0, 1) and found[7, 3, 2] == (1, 0.5, 0)
 
 
 def test_integrity_checks(spark, players, rankings, games):
