@@ -3,7 +3,9 @@
 Months follow one another, since a month's games use the ratings held before
 it. Inside a month everything is one join and one aggregation. Results are
 first summed per pairing, so a player with a large share of the games brings
-one row per opponent and month into the joins.
+one row per opponent and month into the joins. The monthly joins are merge
+joins: broadcasting the ratings would gather all of them on Spark's driver
+several times for each month.
 """
 
 from __future__ import annotations
@@ -43,8 +45,8 @@ def _first_ratings(pairings: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def _rate_month(pairings: DataFrame, ratings: DataFrame) -> DataFrame:
-    own = ratings.withColumnRenamed("rating", "old_rating")
-    opponents = ratings.select("time_control", F.col("player_id").alias("opponent_id"), F.col("rating").alias("opponent_rating"))
+    own = ratings.withColumnRenamed("rating", "old_rating").hint("merge")
+    opponents = ratings.select("time_control", F.col("player_id").alias("opponent_id"), F.col("rating").alias("opponent_rating")).hint("merge")
     expected = 1 / (1 + F.pow(F.lit(10.0), (F.col("opponent_rating") - F.col("old_rating")) / 400))
     return (pairings.join(own, ["time_control", "player_id"]).join(opponents, ["time_control", "opponent_id"])
             .groupBy("time_control", "player_id", "old_rating")
@@ -52,6 +54,13 @@ def _rate_month(pairings: DataFrame, ratings: DataFrame) -> DataFrame:
             .select("time_control", "player_id", "games", "old_rating", (F.col("old_rating") + K_FACTOR * F.col("_gain")).alias("new_rating")))
 
 
+def _carried_over(ratings: DataFrame, rated: DataFrame) -> DataFrame:
+    """All ratings after a month, of which ``rated`` holds the new ones."""
+    changed = rated.select("time_control", "player_id", "new_rating").hint("merge")
+    return ratings.join(changed, ["time_control", "player_id"], "left").select(
+        "time_control", "player_id", F.coalesce("new_rating", "rating").alias("rating"))
+
+
 def rate_months(games: DataFrame, players: DataFrame, history: str) -> tuple[DataFrame, DataFrame]:
     """(rating history, newest ratings) after all months with a rated game.
 
@@ -70,9 +79,7 @@ def rate_months(games: DataFrame, players: DataFrame, history: str) -> tuple[Dat
     for period in months:
         folder = f"{history}/period={period}"
         write_table(_rate_month(pairings.filter(F.col("period") == period), ratings), folder)
-        changed = spark.read.parquet(folder).select("time_control", "player_id", "new_rating")
-        previous, ratings = ratings, materialize(ratings.join(changed, ["time_control", "player_id"], "left").select(
-            "time_control", "player_id", F.coalesce("new_rating", "rating").alias("rating")))
+        previous, ratings = ratings, materialize(_carried_over(ratings, spark.read.parquet(folder)))
         discard(previous)
     discard(pairings)
     return _by_month(spark.read.schema(schema).parquet(history)), ratings

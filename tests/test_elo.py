@@ -62,3 +62,13 @@ def test_months_build_on_each_other(spark, scratch):
 def test_no_rated_game(spark, scratch):
     history, ratings = elo.rate_months(spark.createDataFrame([], GAMES), spark.createDataFrame([], PLAYERS), f"{scratch}/history")
     assert history.count() == 0 and ratings.count() == 0
+
+
+def test_ratings_stay_off_the_driver(spark):
+    ratings = spark.createDataFrame([("blitz", 1, 1500.0), ("blitz", 2, 1700.0)], "time_control string, player_id long, rating double")
+    pairings = spark.createDataFrame([("blitz", 1, 2, 1, 1.0), ("blitz", 2, 1, 1, 0.0)],
+                                     "time_control string, player_id long, opponent_id long, games long, points double")
+    rated = elo._rate_month(pairings, ratings)
+    for month in (rated, elo._carried_over(ratings, rated)):
+        assert month.count() == 2
+        assert "Broadcast" not in month._jdf.queryExecution().executedPlan().toString()
