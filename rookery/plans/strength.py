@@ -12,9 +12,11 @@ maximiser once a step that overshoots is shortened until the objective rises. It
 Newton system is solved inexactly with Jacobi-preconditioned conjugate
 gradients (truncated Newton). A matrix-vector product is one join of the
 pairing list with the vector on the opponent and one grouping by player;
-repeated games of a pair are one weighted row. Vectors are stored after every
-product, so plans stay shallow, and deleted once the next one is there; only
-scalars (step sizes, norms and objectives) reach the driver.
+repeated games of a pair are one weighted row. The weighted pairings stay
+partitioned by opponent while a system is solved, so a product moves the
+vector to them and neither moves them nor gathers the vector on the driver.
+Vectors are stored after every product, so plans stay shallow, and deleted
+once the next one is there.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from rookery.operators.materialize import discard, materialize
 K = math.log(10) / 400.0
 DEFAULT_ANCHOR = 1500.0
 PRIOR_SD = 200.0
+PAIRINGS_A_PARTITION = 500_000
 
 
 def used_games(games: DataFrame) -> DataFrame:
@@ -55,14 +58,33 @@ def _scalars(df: DataFrame, **exprs) -> dict[str, float]:
     return {n: float(row[n] or 0.0) for n in exprs}
 
 
+def _at_both_ends(pairings: DataFrame, values: DataFrame) -> DataFrame:
+    """Pairings with the row of ``values`` of either player, as ``own`` and ``other``; if Spark broadcasts them, then once for both."""
+    return (pairings.join(values.alias("own"), pairings["player_id"] == F.col("own.player_id"))
+            .join(values.alias("other"), pairings["opponent_id"] == F.col("other.player_id")))
+
+
+def _weighted(pairings: DataFrame, state: DataFrame, partitions: int) -> DataFrame:
+    """Weight and gradient term of each pairing at the strengths of ``state``, kept partitioned by opponent."""
+    p = 1.0 / (1.0 + F.exp((F.col("other.r") - F.col("own.r")) * K))
+    return (_at_both_ends(pairings, state.select("player_id", "r"))
+            .select(pairings["player_id"], "opponent_id", (K * K * p * (1.0 - p) * F.col("n")).alias("w"),
+                    (K * (F.col("score") - F.col("n") * p)).alias("gt"))
+            .repartition(partitions, "opponent_id").persist())
+
+
+def _pulled(weighted: DataFrame, vec: DataFrame) -> DataFrame:
+    """Per player, the sum of w * d of the opponent over the player's pairings."""
+    opponents = vec.select(F.col("player_id").alias("opponent_id"), F.col("d").alias("_do")).hint("shuffle_hash")
+    return weighted.join(opponents, "opponent_id").groupBy("player_id").agg(F.sum(F.col("w") * F.col("_do")).alias("_wd"))
+
+
 def _objective(pairings: DataFrame, state: DataFrame, lam: float, shares: list[float]) -> list[float]:
     """The objective at ``r + share * x`` for each share, in one pass over the pairings."""
-    own = state.select("player_id", F.col("r").alias("_r"), F.col("x").alias("_x"))
-    other = state.select(F.col("player_id").alias("opponent_id"), F.col("r").alias("_ro"), F.col("x").alias("_xo"))
-    gap = lambda t: (F.col("_ro") - F.col("_r") + t * (F.col("_xo") - F.col("_x"))) * K
+    gap = lambda t: (F.col("other.r") - F.col("own.r") + t * (F.col("other.x") - F.col("own.x"))) * K
     # ln p = -ln(1 + e^gap), written so that a wide gap does not overflow.
     ln_p = lambda t: -(F.greatest(gap(t), F.lit(0.0)) + F.log1p(F.exp(-F.abs(gap(t)))))
-    fit = (pairings.join(own, "player_id").join(other, "opponent_id")
+    fit = (_at_both_ends(pairings, state.select("player_id", "r", "x"))
            .agg(*[F.sum(F.col("score") * ln_p(t)).alias(f"t{i}") for i, t in enumerate(shares)]).first())
     prior = state.agg(*[F.sum(F.pow(F.col("r") + t * F.col("x") - F.col("m"), 2)).alias(f"t{i}")
                         for i, t in enumerate(shares)]).first()
@@ -80,22 +102,17 @@ def fit_strengths(games: DataFrame, players: DataFrame, prior_sd: float = PRIOR_
     lam = 1.0 / (prior_sd * prior_sd)
     pairings = materialize(game_sides(used_games(games)).groupBy("player_id", "opponent_id")
                            .agg(F.sum("score").alias("score"), F.count(F.lit(1)).alias("n")))
+    partitions = max(pairings.sparkSession.sparkContext.defaultParallelism, math.ceil(pairings.count() / PAIRINGS_A_PARTITION))
     anchors = (pairings.groupBy("player_id").agg(F.sum("n").alias("games"))
                .join(players.select("player_id", "rating"), "player_id", "left")
                .select("player_id", "games",
                        F.coalesce(F.col("rating").cast("double"), F.lit(DEFAULT_ANCHOR)).alias("m")))
     state = materialize(anchors.withColumn("r", F.col("m")))
     while True:
-        own = state.select("player_id", F.col("r").alias("_r"))
-        opp = state.select(F.col("player_id").alias("opponent_id"), F.col("r").alias("_ro"))
-        p = 1.0 / (1.0 + F.exp((F.col("_ro") - F.col("_r")) * K))
-        weighted = materialize(
-            pairings.join(own, "player_id").join(opp, "opponent_id")
-            .select("player_id", "opponent_id", (K * K * p * (1.0 - p) * F.col("n")).alias("w"),
-                    (K * (F.col("score") - F.col("n") * p)).alias("gt")))
+        weighted = _weighted(pairings, state, partitions)
         stored = vec = materialize(
             weighted.groupBy("player_id").agg(F.sum("gt").alias("_g"), F.sum("w").alias("_w"))
-            .join(state, "player_id")
+            .join(state.hint("merge"), "player_id")
             .select("player_id", "games", "m", "r",
                     (F.col("_g") - lam * (F.col("r") - F.col("m"))).alias("res"),
                     (F.col("_w") + lam).alias("dg"))
@@ -106,11 +123,8 @@ def fit_strengths(games: DataFrame, players: DataFrame, prior_sd: float = PRIOR_
         rz, g_norm = s["rz"], math.sqrt(s["rr"])
         while rz > 0.0:
             # (A d)_i = dg_i d_i - sum over i's games of w * d_opponent.
-            pulled = (weighted.join(vec.select(F.col("player_id").alias("opponent_id"),
-                                               F.col("d").alias("_do")), "opponent_id")
-                      .groupBy("player_id").agg(F.sum(F.col("w") * F.col("_do")).alias("_wd")))
             previous, stored = stored, materialize(
-                vec.join(pulled, "player_id").withColumn("ad", F.col("dg") * F.col("d") - F.col("_wd")).drop("_wd"))
+                vec.join(_pulled(weighted, vec).hint("merge"), "player_id").withColumn("ad", F.col("dg") * F.col("d") - F.col("_wd")).drop("_wd"))
             discard(previous)
             vec = stored
             curvature = _scalars(vec, dad=F.sum(F.col("d") * F.col("ad")))["dad"]
@@ -139,7 +153,8 @@ def fit_strengths(games: DataFrame, players: DataFrame, prior_sd: float = PRIOR_
             elif share == 0.0:
                 raise ArithmeticError(f"no step improves the strengths; the largest change left is {step:.3g}")
         previous, state = state, materialize(vec.select("player_id", "games", "m", (F.col("r") + share * F.col("x")).alias("r")))
-        discard(previous, weighted, stored)
+        discard(previous, stored)
+        weighted.unpersist()
         if step < tol:
             discard(pairings)
             return state.select("player_id", F.col("r").alias("strength"),

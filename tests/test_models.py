@@ -10,7 +10,7 @@ import pytest
 
 from rookery import jobs
 from rookery.plans.pools import player_pools
-from rookery.plans.strength import fit_strengths
+from rookery.plans.strength import _pulled, fit_strengths
 from rookery.schemas import GAMES, PLAYERS
 
 
@@ -91,6 +91,16 @@ def _damped_strengths(n):
     return r, loser
 
 
+def test_vectors_stay_off_the_driver(spark):
+    pairs = [(1, 2, 0.5), (1, 3, 2.0), (2, 1, 0.5), (3, 1, 2.0)]
+    weighted = spark.createDataFrame(pairs, "player_id long, opponent_id long, w double").repartition(4, "opponent_id").persist()
+    weighted.count()
+    pulled = _pulled(weighted, spark.createDataFrame([(1, 10.0), (2, 4.0), (3, 1.0)], "player_id long, d double"))
+    assert {r.player_id: r._wd for r in pulled.collect()} == {1: 4.0, 2: 5.0, 3: 20.0}
+    assert "Broadcast" not in pulled._jdf.queryExecution().executedPlan().toString()
+    weighted.unpersist()
+
+
 def test_sketches_within_bounds(spark, data_root):
     feed = os.path.join(data_root, "sf0.01")
     apps = jobs.appearances(spark, feed)
