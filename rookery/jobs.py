@@ -501,13 +501,14 @@ def strict_load(spark, feed_dir):
     ratings = materialize(strict.judged_ratings(read_feed(spark, feed_dir, "rating_lists"), players))
     registrations = materialize(strict.judged_registrations(read_feed(spark, feed_dir, "registration_lists"), players, tournaments))
     accepted = lambda lines: lines.filter("rule is null")
-    games = materialize(strict.judged_games(read_feed(spark, feed_dir, "game_lists"), players, tournaments,
+    reports = read_feed(spark, feed_dir, "game_lists")
+    games = materialize(strict.judged_games(reports, players, tournaments,
                                             materialize(accepted(registrations).select("tournament_id", "player_id"))))
     refused = [lines.filter("rule is not null").select(F.lit(name).alias("table_name"), "line_id", "rule")
                for name, lines in (("rankings", ratings), ("registrations", registrations), ("games", games))]
     version = _publish(spark, "strict_load", {
         "players": players, "rankings": loading.load_rankings(accepted(ratings), players), "tournaments": tournaments,
-        "registrations": loading.load_registrations(accepted(registrations)), "games": loading.load_games(accepted(games)),
+        "registrations": loading.load_registrations(accepted(registrations)), "games": loading.load_games(strict.accepted_games(reports, games)),
         "quarantine": reduce(DataFrame.union, refused)}, RANKINGS_LAYOUT)
     return _read(spark, version, "quarantine")
 

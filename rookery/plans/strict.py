@@ -6,6 +6,8 @@ rule that they break; the tables are built from the others.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,9 +42,13 @@ def judged_registrations(registration_lists: DataFrame, players: DataFrame, tour
                    [F.col("tournament_id"), F.col("player_id")], F.lit(True))
 
 
+#: What decides on a game line. Its other columns, the move text above all, take no part in the judging.
+_GAME_KEYS = ["line_id", "received_at", "game_id", "tournament_id", "white_id", "black_id", "result"]
+
+
 def judged_games(game_lists: DataFrame, players: DataFrame, tournaments: DataFrame, registrations: DataFrame) -> DataFrame:
-    """``registrations`` holds the accepted ones, one row per tournament and player."""
-    lines = game_lists.dropDuplicates(["line_id"])
+    """The columns that decide on a line, and ``rule``. ``registrations`` holds the accepted ones, one row per tournament and player."""
+    lines = game_lists.select(*_GAME_KEYS).dropDuplicates(["line_id"])
     for side in ("white", "black"):
         lines = _flagged(lines, players, {f"{side}_id": "player_id"}, f"_{side}")
         lines = _flagged(lines, registrations, {"tournament_id": "tournament_id", f"{side}_id": "player_id"}, f"_{side}_registered")
@@ -50,7 +56,15 @@ def judged_games(game_lists: DataFrame, players: DataFrame, tournaments: DataFra
     good = F.coalesce(F.col("result").isin(*VALID_RESULTS, DRAW_ALT), F.lit(False))
     return _judged(lines, [("unknown_player", ~(F.col("_white") & F.col("_black"))), ("unknown_tournament", ~F.col("_tournament")),
                            ("bad_result", ~good), ("not_registered", ~(F.col("_white_registered") & F.col("_black_registered")))],
-                   [F.col("game_id")], F.col("game_id").isNotNull())
+                   [F.col("game_id")], F.col("game_id").isNotNull()).select(*_GAME_KEYS, "rule")
+
+
+def accepted_games(game_lists: DataFrame, judged: DataFrame) -> DataFrame:
+    """The whole lines of those that ``judged_games`` accepted."""
+    accepted = judged.filter("rule is null")
+    # All columns are compared, so that of different lines under one line_id only the judged one is taken.
+    same = reduce(Column.__and__, [game_lists[c].eqNullSafe(accepted[c]) for c in _GAME_KEYS])
+    return game_lists.join(accepted, same, "left_semi")
 
 
 # Reference SQL (DuckDB dialect): every rule as a membership test.
