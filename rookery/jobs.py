@@ -728,9 +728,7 @@ def monthly_import(spark, feed_dir, root=None):
     A later call with the same ``root`` takes in only the months that have come since.
     """
     root = root or new_run_location(warehouse_dir(spark), "monthly_import")
-    feeds = lambda name: read_feed(spark, feed_dir, name)
-    for period in mi.arrival_months(feeds):
-        mi.import_month(spark, feeds, root, period)
+    mi.import_new_months(spark, lambda name: read_feed(spark, feed_dir, name), root)
     return mi.import_report(spark, root)
 
 

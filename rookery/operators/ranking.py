@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` in which nulls equal each other."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
         term = left[k].eqNullSafe(renamed[f"_r_{k}"])
         cond = term if cond is None else cond & term
-    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def competition_rank(df: DataFrame, partition_by: Sequence[str],
@@ -39,7 +40,7 @@ def competition_rank(df: DataFrame, partition_by: Sequence[str],
         Window.unboundedPreceding, -1)
     ranked = groups.withColumn(
         name, (F.coalesce(F.sum("_tie").over(w), F.lit(0)) + 1).cast("int")).drop("_tie")
-    return _null_safe_join(df, ranked, keys)
+    return null_safe_join(df, ranked, keys)
 
 
 def lower_count_for(values: DataFrame, population: DataFrame, column: str,
@@ -54,4 +55,4 @@ def lower_count_for(values: DataFrame, population: DataFrame, column: str,
     w = Window.orderBy(F.col(column).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     # One row per distinct rating value: small by nature of the domain.
     below = hist.withColumn(name, F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    return _null_safe_join(values, below, [column])
+    return null_safe_join(values, below, [column])

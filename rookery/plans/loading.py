@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions.columns import normalise_result, parse_rating_text
 from rookery.operators.dedup import first_per_key
+from rookery.operators.materialize import materialize
 from rookery.operators.numbering import number_rows
+from rookery.operators.ranking import null_safe_join
 
 
 def load_players(player_lists: DataFrame) -> DataFrame:
@@ -64,17 +66,46 @@ def ranked_rating_rows(rating_lists: DataFrame, players: DataFrame) -> DataFrame
     return ranked_history(rating_history(rating_lists, players))
 
 
-def ranked_history(history: DataFrame) -> DataFrame:
+def ranked_history(history: DataFrame, slices: int | None = None) -> DataFrame:
     """Add ``rank`` by rating descending (nulls last), then player, arrival time and line."""
     numbered = number_rows(
         history,
         order_by=[F.col("rating").desc_nulls_last(), F.col("player_id").asc(),
                   F.col("received_at").asc(), F.col("line_id").asc()],
         name="rank",
-        partition_by=["year", "month"])
+        partition_by=["year", "month"],
+        slices=slices)
     return numbered.withColumn("rank", F.col("rank").cast("int"))
 
 
+def with_new_rows(ranked: DataFrame, new: DataFrame) -> DataFrame:
+    """What ``ranked_history`` gives for the rows of ``ranked``, which have their ranks, and of ``new`` together.
+
+    A ranked row moves down by the new rows that come before it: all with a
+    higher rating, and of those with its own rating the earlier lines. So the
+    ranked rows are not sorted again. ``new`` should bring few rows for one
+    month and rating, since each is compared with the ranked rows there.
+    """
+    level, line = ["year", "month", "rating"], ["player_id", "received_at", "line_id"]
+    rest = [c for c in new.columns if c not in level + line]
+    higher = Window.partitionBy("year", "month").orderBy(F.col("rating").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    arrived = new.groupBy(*level).agg(F.array_sort(F.collect_list(F.struct(F.struct(*line).alias("line"), *rest))).alias("_new"))
+    # One row per month and rating, however many players there are.
+    levels = materialize(
+        ranked.groupBy(*level).agg(F.count(F.lit(1)).alias("_count")).unionByName(arrived, allowMissingColumns=True)
+        .groupBy(*level).agg(F.coalesce(F.sum("_count"), F.lit(0)).alias("_count"), F.flatten(F.collect_list("_new")).alias("_new"))
+        .withColumns({"_above": F.coalesce(F.sum("_count").over(higher), F.lit(0)),
+                      "_new_above": F.coalesce(F.sum(F.size("_new")).over(higher), F.lit(0))}).drop("_count"))
+    moved = null_safe_join(ranked, levels, level).withColumn(
+        "rank", F.col("rank") + F.col("_new_above") + F.size(F.filter("_new", lambda row: row["line"] < F.struct(*line))))
+    added = levels.select(*level, (F.col("_above") + F.col("_new_above")).alias("_before"), F.posexplode("_new").alias("_place", "_row"))
+    placed = (null_safe_join(added, ranked.select(*level, F.struct(*line).alias("_other")), level, "left")
+              .groupBy(*added.columns).agg(F.count_if(F.col("_other") <= F.col("_row.line")).alias("_earlier"))
+              .select(*level, "_row.line.*", *[f"_row.{c}" for c in rest],
+                      (F.col("_before") + F.col("_place") + F.col("_earlier") + 1).alias("rank")))
+    return moved.select(*ranked.columns).unionByName(placed).withColumn("rank", F.col("rank").cast("int"))
+
+
 def load_rankings(rating_lists: DataFrame, players: DataFrame) -> DataFrame:
     """Monthly rating history of known players, numbered within each month."""
     return ranked_rating_rows(rating_lists, players).select(
